@@ -159,3 +159,54 @@ SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
        100.0 * count(*) FILTER (WHERE p > thr) / count(*) AS pct
 FROM c, t GROUP BY 1, 2
 """
+
+
+def threshold_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the threshold statistics as one JSON object and read them back."""
+    from meterspark.session import work_dir
+    from meterspark.sources.threshold_json import read_threshold, save_threshold
+
+    path = f"{work_dir(spark, 'threshold')}/thresholds"
+    save_threshold(A.zscore_threshold(history(spark, data_dir, [P])), path)
+    return read_threshold(spark, path)
+
+
+THRESHOLD_ROUNDTRIP_SQL = ZSCORE_THRESHOLD_SQL
+
+
+def zscore_anomaly_job(spark: SparkSession, data_dir: str, k: float = 3.0, top: int = 20) -> DataFrame:
+    """Threshold, anomaly count and rate; stores the threshold and the top anomalies.
+
+    The statistics are computed once and stored as JSON; the rate and the top list
+    then read the stored threshold as a literal, as the stream does.
+    """
+    from meterspark.session import work_dir
+    from meterspark.sources.sinks import write_parquet
+    from meterspark.sources.threshold_json import read_threshold, save_threshold
+
+    out = work_dir(spark, "zscore_anomaly_job")
+    df = history(spark, data_dir, ["reading_id", "timestamp", P])
+    save_threshold(A.zscore_threshold(df, k=k), f"{out}/thresholds")
+    stored = read_threshold(spark, f"{out}/thresholds").take(1)[0]
+    thr_col = F.lit(stored["threshold"]).cast("double")
+    write_parquet(A.top_anomalies(df, thr_col, top), f"{out}/top_anomalies")
+    return A.anomaly_rate(df, thr_col).select(
+        F.lit(stored["mean_power"]).cast("double").alias("mean_power"),
+        F.lit(stored["std_power"]).cast("double").alias("std_power"),
+        thr_col.alias("threshold"),
+        "n_anomalies",
+        "n_total",
+        "pct",
+    )
+
+
+ZSCORE_ANOMALY_JOB_SQL = f"""
+WITH c AS (SELECT Global_active_power AS p FROM power_history WHERE {_COUNTED}),
+s AS (SELECT avg(p) AS mean_power, stddev_samp(p) AS std_power, avg(p) + 3 * stddev_samp(p) AS threshold FROM c)
+SELECT mean_power, std_power, threshold,
+       CAST((SELECT count(*) FROM c WHERE p > threshold) AS BIGINT) AS n_anomalies,
+       CAST((SELECT count(*) FROM c) AS BIGINT) AS n_total,
+       CASE WHEN (SELECT count(*) FROM c) = 0 THEN NULL
+            ELSE 100.0 * (SELECT count(*) FROM c WHERE p > threshold) / (SELECT count(*) FROM c) END AS pct
+FROM s
+"""

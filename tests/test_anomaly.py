@@ -19,6 +19,8 @@ CASES = [
     (plans.top_anomalies_per_meter, plans.TOP_ANOMALIES_PER_METER_SQL),
     (plans.anomaly_profile_hour, plans.ANOMALY_PROFILE_HOUR_SQL),
     (plans.anomaly_count_by_month, plans.ANOMALY_COUNT_BY_MONTH_SQL),
+    (plans.threshold_roundtrip, plans.THRESHOLD_ROUNDTRIP_SQL),
+    (plans.zscore_anomaly_job, plans.ZSCORE_ANOMALY_JOB_SQL),
 ]
 
 
@@ -63,3 +65,23 @@ def test_equal_to_threshold_is_normal_and_nan_is_never_flagged(spark):
     assert all(r["is_anomaly"] == 0 for r in flagged)
     flagged = A.zscore_flag(df, F.lit(thr)).orderBy("reading_id").collect()
     assert [r["is_anomaly"] for r in flagged] == [0, 0, 0, 0, int(9.0 > thr), 0, 0]
+
+
+def test_threshold_roundtrip_is_bit_exact(spark, sf_mid):
+    from meterspark.plans._common import history
+
+    computed = A.zscore_threshold(history(spark, sf_mid, ["Global_active_power"])).collect()[0]
+    stored = plans.threshold_roundtrip(spark, sf_mid).collect()[0]
+    assert tuple(stored) == tuple(computed)
+
+
+def test_threshold_roundtrip_keeps_null(spark, scratch_dir):
+    from meterspark.sources.threshold_json import load_threshold, read_threshold, save_threshold
+
+    df = _frame(spark, [1.0])
+    path = scratch_dir + "/t"
+    save_threshold(A.zscore_threshold(df), path)
+    save_threshold(A.zscore_threshold(df), path)
+    row = read_threshold(spark, path).collect()
+    assert len(row) == 1 and row[0]["threshold"] is None and row[0]["mean_power"] == 1.0
+    assert load_threshold(spark, path) is None
