@@ -9,15 +9,18 @@
 - :func:`global_position` - position 1, 2, ... of every row in a total order without
   moving all rows into one task: rows are range partitioned on the order, sorted
   within each partition, counted per partition, and each row adds the counts of the
-  partitions before its own.
+  partitions before its own.  The ranged rows are persisted so that both come from
+  the same partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 
 def _order_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -42,17 +45,23 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
+@contextmanager
 def global_position(
     df: DataFrame,
     order: Sequence[str],
     position_col: str = "position",
     num_partitions: int | None = None,
-) -> DataFrame:
-    """Add the 1-based position of every row in the order of ``order``.
+) -> Iterator[DataFrame]:
+    """Yield ``df`` with the 1-based position of every row in the order of ``order``.
 
     ``order`` must be a total order (ending in a unique key); the positions are then
     exact and do not depend on how the input is partitioned.  ``num_partitions`` sets
     the number of ranges; by default the session's shuffle partition count.
+
+    The range-partitioned, sorted rows are persisted (memory and disk) so that the
+    per-range counts and the numbered rows come from one and the same partitioning;
+    a lost block is recomputed from the same shuffle with the same range bounds.
+    Use the yielded frame (write it, aggregate it) inside the ``with`` block.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,15 +72,20 @@ def global_position(
         # Within a partition the ids count up in sorted order; the upper bits hold the
         # partition, the lower 33 bits the offset within it.
         .withColumn("_offset", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: the table is as small as the number of ranges chosen above.
-    starts = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    )
-    return (
-        ranged.join(F.broadcast(starts), "_range")
-        .withColumn(position_col, F.coalesce(F.col("_start"), F.lit(0)) + F.col("_offset") + F.lit(1))
-        .drop("_range", "_offset", "_start")
-    )
+    try:
+        # One row per range: as many rows as ranges were asked for.
+        counts = sorted((r["_range"], r["_n"]) for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect())
+        starts, total = [], 0
+        for rng, cnt in counts:
+            starts.append((rng, total))
+            total += cnt
+        start_df = spark.createDataFrame(starts, "_range int, _start long")
+        yield (
+            ranged.join(F.broadcast(start_df), "_range")
+            .withColumn(position_col, F.col("_start") + F.col("_offset") + F.lit(1))
+            .drop("_range", "_offset", "_start")
+        )
+    finally:
+        ranged.unpersist()
