@@ -152,7 +152,7 @@ _COMPLETE_SQL = " AND ".join(f"coalesce(isfinite(CAST({c} AS DOUBLE)), false)" f
 _TRAIN_SQL = "((('0x' || substr(md5('42:' || CAST(reading_id AS VARCHAR)), 1, 8))::BIGINT) % 100) < 80"
 
 
-def _linear_fit_ctes() -> str:
+def linear_fit_ctes() -> str:
     k = len(FEATURES)
     cols = list(FEATURES) + ["y"]
     parts = [
@@ -177,51 +177,51 @@ def _linear_fit_ctes() -> str:
     return "WITH " + ",\n".join(parts)
 
 
-_PRED_SQL = "b_intercept + " + " + ".join(f"b{i} * {c}" for i, c in enumerate(FEATURES))
-_SCORED = f"scored AS (SELECT h.*, {_PRED_SQL} AS prediction FROM power_history h, fit WHERE {_COMPLETE_SQL})"
+PREDICTION_SQL = "b_intercept + " + " + ".join(f"b{i} * {c}" for i, c in enumerate(FEATURES))
+_SCORED = f"scored AS (SELECT h.*, {PREDICTION_SQL} AS prediction FROM power_history h, fit WHERE {_COMPLETE_SQL})"
 
 FIT_LINEAR_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + "\nSELECT 'intercept' AS term, b_intercept AS value FROM fit UNION ALL "
     + " UNION ALL ".join(f"SELECT '{c}', b{i} FROM fit" for i, c in enumerate(FEATURES))
 )
 
 PREDICT_LINEAR_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + f",\n{_SCORED}\nSELECT reading_id, Global_active_power AS label, prediction FROM scored WHERE NOT ({_TRAIN_SQL})"
 )
 
 REGRESSION_METRICS_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + f",\n{_SCORED}, e AS (SELECT Global_active_power AS y, Global_active_power - prediction AS e FROM scored WHERE NOT ({_TRAIN_SQL}))\n"
     "SELECT 'linear' AS model, CAST(count(*) AS BIGINT) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, "
     "1 - avg(e * e) / var_pop(y) AS r2 FROM e"
 )
 
 RESIDUAL_ANOMALIES_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + f",\n{_SCORED}\nSELECT reading_id, meter_id, timestamp, Global_active_power, prediction, "
     "abs(Global_active_power - prediction) AS abs_error FROM scored WHERE abs(Global_active_power - prediction) > 1.5"
 )
 
 FORECAST_ERROR_BY_HOUR_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + f",\n{_SCORED}, e AS (SELECT hour, Global_active_power - prediction AS e FROM scored WHERE NOT ({_TRAIN_SQL}))\n"
     "SELECT hour, CAST(count(*) AS BIGINT) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, avg(e) AS bias FROM e GROUP BY hour"
 )
 
 MODEL_ROUNDTRIP_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + f",\n{_SCORED}\nSELECT reading_id, prediction, prediction AS reloaded_prediction FROM scored WHERE NOT ({_TRAIN_SQL})"
 )
 
 _FEATURES_FINITE_SQL = " AND ".join(f"coalesce(isfinite(CAST({c} AS DOUBLE)), false)" for c in FEATURES)
 _ROUND3 = "CAST(round(CAST({x} AS DECIMAL(38, 12)), 3) AS DOUBLE)"
 BATCH_ALERTS_SQL = (
-    _linear_fit_ctes()
+    linear_fit_ctes()
     + ",\nthr AS (SELECT avg(Global_active_power) + 3 * stddev_samp(Global_active_power) AS t FROM power_history "
     "WHERE Global_active_power IS NOT NULL AND NOT isnan(Global_active_power)),\n"
-    f"s AS (SELECT reading_id, timestamp, CASE WHEN isnan(Global_active_power) THEN NULL ELSE Global_active_power END AS p, {_PRED_SQL} AS prediction "
+    f"s AS (SELECT reading_id, timestamp, CASE WHEN isnan(Global_active_power) THEN NULL ELSE Global_active_power END AS p, {PREDICTION_SQL} AS prediction "
     f"FROM power_history, fit WHERE {_FEATURES_FINITE_SQL})\n"
     f"SELECT reading_id, timestamp, {_ROUND3.format(x='p')} AS real, {_ROUND3.format(x='prediction')} AS pred, "
     f"{_ROUND3.format(x='abs(p - prediction)')} AS error, "
