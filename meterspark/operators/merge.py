@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterspark.columns import MEASURES, P
+from meterspark.session import checkpoint_dir
 
 KEY = ("meter_id", "timestamp")
 TABLE_COLUMNS = ("meter_id", "timestamp", *MEASURES, "exported_at", "export_file")
@@ -52,6 +53,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def merge_into(spark: SparkSession, new_lines: DataFrame, table_path: str) -> None:
     """Merge valid, parsed lines into the table at ``table_path`` (made when absent)."""
+    checkpoint_dir(spark)
     lines = new_lines.select(*TABLE_COLUMNS)
     if _table_exists(spark, table_path):
         # The touched months form a short list: one entry per calendar month of data.
@@ -87,6 +89,7 @@ def merge_new_files(spark: SparkSession, valid_lines: DataFrame, all_files: Data
     ``valid_lines`` are parsed valid lines with ``export_file``; ``all_files`` has one
     row per export file offered in this run (valid lines or not).
     """
+    checkpoint_dir(spark)
     done = processed_files(spark, log_path).select("export_file")
     new_files = all_files.select("export_file").distinct().join(done, "export_file", "left_anti").checkpoint(eager=True)
     n_new = new_files.count()

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from meterspark.columns import FEATURES, P, SEED, SPLIT_SALT
 from meterspark.functions.hashing import key_hash
 from meterspark.operators.cleaning import drop_finite_incomplete
+from meterspark.sources.tables import spread
 
 
 def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str = P) -> DataFrame:
@@ -92,7 +93,8 @@ def fit_linear(train: DataFrame, **kw) -> PipelineModel:
 
 
 def fit_forest(train: DataFrame, **kw) -> PipelineModel:
-    return forest_pipeline(**kw).fit(train)
+    """Fit the forest; its many passes over the binned rows use every core."""
+    return forest_pipeline(**kw).fit(spread(train))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

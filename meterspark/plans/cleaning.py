@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from meterspark.plans._common import raw_lines
 from meterspark.session import work_dir
 from meterspark.sources.sinks import write_parquet
 
+logger = logging.getLogger("meterspark")
+
 # SQL fragments: the parsing rules, stated for DuckDB.
 _TS_TEXT = "concat_ws(' ', Date, Time)"
 TS_SQL = (
@@ -128,7 +132,7 @@ def clean_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw exports to the cleaned, calendar-enriched table, plus hour and day profiles."""
     out = work_dir(spark, "clean_raw_readings")
     result = clean_and_write(spark, raw_lines(spark, data_dir), out)
-    print(f"clean_raw_readings: {result['audit']}")
+    logger.info(f"clean_raw_readings: {result['audit']}")
     return spark.read.parquet(result["cleaned"])
 
 

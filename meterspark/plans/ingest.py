@@ -3,6 +3,8 @@ incremental runs, and the capped exploration report."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from meterspark.plans.cleaning import CLEAN_SELECT_SQL, PARSED_SQL, VALID_SQL, c
 from meterspark.session import work_dir
 from meterspark.sources.sinks import write_csv, write_parquet
 
+logger = logging.getLogger("meterspark")
+
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines delivered more than once, verbatim, with their number of copies."""
@@ -88,7 +92,7 @@ def incremental_clean_restart(spark: SparkSession, data_dir: str, cut: str | Non
     first = run(raw.where(F.col("exported_at") < cut_col))
     second = run(raw)
     third = run(raw)
-    print(f"incremental_clean_restart: files merged per run {first}, {second}, {third}")
+    logger.info(f"incremental_clean_restart: files merged per run {first}, {second}, {third}")
     return M.read_merged(spark, table).select(*_RESULT_COLUMNS)
 
 
@@ -104,7 +108,7 @@ def exploration_report(spark: SparkSession, data_dir: str, max_kw: float = MAX_K
     """
     out = work_dir(spark, "exploration")
     result = clean_and_write(spark, raw_lines(spark, data_dir), out, max_kw=max_kw)
-    print(f"exploration_report: {result['audit']}")
+    logger.info(f"exploration_report: {result['audit']}")
     capped = spark.read.parquet(result["cleaned"])
     sampled = sample_rows(capped.select(*MATRIX_VARIABLES), 0.01)
     write_parquet(sampled, f"{out}/sample")

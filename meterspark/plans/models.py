@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from meterspark.operators.cleaning import drop_finite_incomplete
 from meterspark.plans._common import history
 from meterspark.session import work_dir
 
+logger = logging.getLogger("meterspark")
+
 _MODEL_INPUT = ["reading_id", "meter_id", "timestamp", P, *FEATURES]
 
 
@@ -43,7 +47,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 80/20 split of complete readings; reports the size of each part."""
     rows = model_rows(spark, data_dir).select("reading_id", "split")
     sizes = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    print(f"train_test_split: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
+    logger.info(f"train_test_split: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
     return rows
 
 
@@ -86,7 +90,7 @@ def forecasting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "forecasting")
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
     sizes = {r["split"]: r["n"] for r in model_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    print(f"forecasting_job: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
+    logger.info(f"forecasting_job: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
     results = []
     for name, fit in (("linear", ML.fit_linear), ("random_forest", ML.fit_forest)):
         model = fit(train)

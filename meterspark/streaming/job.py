@@ -9,6 +9,8 @@ micro-batch through observed metrics in the query progress.
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -23,6 +25,8 @@ from meterspark.streaming import scoring as S
 from meterspark.streaming.sinks import await_all, start_console_sink, start_csv_sink
 from meterspark.streaming.source import feed_stream, strict_headers
 
+logger = logging.getLogger("meterspark")
+
 
 @dataclass
 class ScoringRun:
@@ -104,7 +108,7 @@ def run_scoring(spark: SparkSession, *args, timeout_s: float | None = None, **kw
     await_all(run.queries, timeout_s)
     metrics = run.collect_metrics()
     dropped = sum(m["n_dropped"] for m in metrics)
-    print(f"stream scoring: {len(metrics)} batches, {sum(m['n_lines'] for m in metrics)} lines, {dropped} dropped")
+    logger.info(f"stream scoring: {len(metrics)} batches, {sum(m['n_lines'] for m in metrics)} lines, {dropped} dropped")
     return run
 
 

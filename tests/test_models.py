@@ -31,6 +31,11 @@ def test_matches_sql(spark, sf_mid, job, sql, tol):
     assert_same(job(spark, sf_mid), duck(sf_mid, sql), rel=tol, abs_tol=tol)
 
 
+@pytest.mark.parametrize("job,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql, tol):
+    assert_same(job(spark, odd_dir), duck(odd_dir, sql), rel=tol, abs_tol=tol)
+
+
 def test_linear_fit_matches_numpy(spark, sf_mid):
     coef = {r["term"]: r["value"] for r in plans.fit_linear(spark, sf_mid).collect()}
     train = plans.train_rows(spark, sf_mid).select(P, *FEATURES).toPandas()
