@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.columns import MAX_KW, MEASURES, ML_READY_COLUMNS, P, RAW_COLUMNS
+from meterspark.columns import MEASURES, ML_READY_COLUMNS, RAW_COLUMNS
 from meterspark.operators import cleaning as C
 from meterspark.operators.profiles import profile
 from meterspark.plans._common import raw_lines
@@ -150,3 +150,15 @@ BUILD_ML_READY_SQL = f"""
 WITH p AS ({PARSED_SQL}), c AS (SELECT {CLEAN_SELECT_SQL} FROM p WHERE {VALID_SQL})
 SELECT meter_id, timestamp, {', '.join(MEASURES)}, hour, weekday AS dayofweek, month, is_weekend FROM c
 """
+
+
+def clean_raw_files(spark: SparkSession, raw_path: str, out: str, max_kw: float | None = None) -> dict:
+    """Clean raw semicolon export files (folders ``meter_id=<id>``) into ``out``.
+
+    The same cleaning as :func:`clean_raw_readings`, for exports that arrive as text.
+    """
+    from meterspark.session import use_utc
+    from meterspark.sources.raw_csv import read_raw_csv
+
+    use_utc(spark)
+    return clean_and_write(spark, read_raw_csv(spark, raw_path), out, max_kw=max_kw)

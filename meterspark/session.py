@@ -17,8 +17,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "meterspark", **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect: UTC clock, adaptive execution."""
+def build_session(master: str = "local[*]", app_name: str = "meterspark", conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs expect: UTC clock, adaptive execution.
+
+    ``conf`` adds or overrides settings, for example ``{"spark.sql.shuffle.partitions": "2000"}``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -27,8 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "meterspark", **conf
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterspark.columns import MEASURES
 from meterspark.operators import cleaning as C
@@ -40,22 +39,20 @@ def _raw(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def _line(meter, file, day, time, p, exported):
-    return (meter, file, dt.datetime(2024, 5, day, 12), "3/1/2024", time, p, "0.1", "240.00", "4.0", "0.000", "1.000", "17.000") if exported is None else (
-        meter, file, exported, "3/1/2024", time, p, "0.1", "240.00", "4.0", "0.000", "1.000", "17.000"
-    )
+def _line(meter, file, time, p, exported):
+    return (meter, file, exported, "3/1/2024", time, p, "0.1", "240.00", "4.0", "0.000", "1.000", "17.000")
 
 
 def test_latest_valid_export_wins_and_rerun_changes_nothing(spark, scratch_dir):
     t0, t1, t2 = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 3), dt.datetime(2024, 3, 4)
     rows = [
-        _line(1, "a.txt", 0, "1:00:00", "1.000", t0),
-        _line(1, "b.txt", 0, "1:00:00", "2.000", t1),
-        _line(1, "c.txt", 0, "1:00:00", "?", t2),
-        _line(1, "a.txt", 0, "1:01:00", "1.000", t0),
-        _line(1, "a.txt", 0, "1:01:00", "1.000", t0),
-        _line(2, "z.txt", 0, "1:00:00", "5.000", t0),
-        _line(2, "y.txt", 0, "1:00:00", "6.000", t0),
+        _line(1, "a.txt", "1:00:00", "1.000", t0),
+        _line(1, "b.txt", "1:00:00", "2.000", t1),
+        _line(1, "c.txt", "1:00:00", "?", t2),
+        _line(1, "a.txt", "1:01:00", "1.000", t0),
+        _line(1, "a.txt", "1:01:00", "1.000", t0),
+        _line(2, "z.txt", "1:00:00", "5.000", t0),
+        _line(2, "y.txt", "1:00:00", "6.000", t0),
     ]
     raw = _raw(spark, rows)
     valid = C.validated(raw).where("_valid")
@@ -72,8 +69,8 @@ def test_latest_valid_export_wins_and_rerun_changes_nothing(spark, scratch_dir):
 
 def test_incremental_runs_skip_processed_files(spark, scratch_dir):
     t0, t1 = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 3)
-    early = [_line(1, "a.txt", 0, "1:00:00", "1.000", t0)]
-    late = [_line(1, "b.txt", 0, "1:00:00", "3.000", t1), _line(1, "b.txt", 0, "2:00:00", "4.000", t1)]
+    early = [_line(1, "a.txt", "1:00:00", "1.000", t0)]
+    late = [_line(1, "b.txt", "1:00:00", "3.000", t1), _line(1, "b.txt", "2:00:00", "4.000", t1)]
     table, log = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "log")
 
     def run(rows):

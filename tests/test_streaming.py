@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterspark.columns import ALERT_PREFIX, FEED_HEADER, MEASURES, OK_STATUS
 from meterspark.operators import anomaly as A
