@@ -104,21 +104,19 @@ def with_meter_threshold(df: DataFrame, key: str = "meter_id", value: str = P, k
 
 
 def zscore_threshold_per_meter(df: DataFrame, key: str = "meter_id", value: str = P, k: float = SIGMA_K) -> DataFrame:
-    """Per meter: its own threshold and how many of its counted rows exceed it."""
+    """Per meter: its own threshold and how many of its counted rows exceed it.
+
+    Two passes: one aggregation for the statistics, then the counted rows joined to
+    them and counted once more; the statistics ride along through the second group.
+    """
     stats = meter_thresholds(df, key, value, k)
-    anomalies = (
-        with_meter_threshold(df, key, value, k)
-        .where(F.col(value) > F.col("threshold"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n_anom"))
-    )
-    return stats.join(anomalies, key, "left").select(
-        key,
-        "mean_power",
-        "std_power",
-        "threshold",
-        "n_total",
-        F.coalesce(F.col("_n_anom"), F.lit(0)).cast("bigint").alias("n_anomalies"),
+    joined = counted(df, value).join(stats, key)
+    return joined.groupBy(key).agg(
+        F.max("mean_power").alias("mean_power"),
+        F.max("std_power").alias("std_power"),
+        F.max("threshold").alias("threshold"),
+        F.max("n_total").alias("n_total"),
+        F.count_if(F.col(value) > F.col("threshold")).alias("n_anomalies"),
     )
 
 

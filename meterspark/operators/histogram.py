@@ -24,8 +24,9 @@ def histogram(df: DataFrame, value: str = P, bins: int = 50) -> DataFrame:
         F.when(lo_raw == hi_raw, lo_raw - F.lit(0.5)).otherwise(lo_raw).alias("L"),
         F.when(lo_raw == hi_raw, hi_raw + F.lit(0.5)).otherwise(hi_raw).alias("U"),
     )
-    L = bounds.select("L").scalar()
-    U = bounds.select("U").scalar()
+    # Both bounds come from one scalar subquery, so the values are scanned once for them.
+    both = bounds.select(F.struct("L", "U")).scalar()
+    L, U = both.getField("L"), both.getField("U")
     b = F.lit(bins)
     counts = (
         values.select(

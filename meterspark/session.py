@@ -10,12 +10,15 @@ made and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger("meterspark")
+
 
 def build_session(master: str = "local[*]", app_name: str = "meterspark", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs expect: UTC clock, adaptive execution.
@@ -46,7 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        # Only for sessions without shared storage configured, such as a local run.
         current = tempfile.mkdtemp(prefix="meterspark-checkpoint-")
+        logger.warning("spark.checkpoint.dir is not set; using local folder %s", current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
