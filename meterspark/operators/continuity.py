@@ -57,3 +57,31 @@ def reading_gaps(df: DataFrame, key: str = "meter_id", ts: str = "timestamp") ->
             (F.ceil(F.col("seconds") / F.col("cadence_seconds")) - 1).cast("bigint").alias("n_missing"),
         )
     )
+
+
+def daily_energy(df: DataFrame, key: str = "meter_id", ts: str = "timestamp", value: str = "Global_active_power") -> DataFrame:
+    """Per meter and UTC day: readings, energy in kWh, sub-metered kWh and their share.
+
+    Each distinct reading time stands for one cadence interval of its meter, so its
+    energy is power (kW) × cadence (h); gaps add nothing.  A reading stored twice
+    counts once.  Sub-metering values are Wh per reading interval.
+    """
+    subs = ("Sub_metering_1", "Sub_metering_2", "Sub_metering_3")
+    present = F.col(value).isNotNull() & ~F.isnan(value) & F.col(ts).isNotNull()
+    readings = (
+        df.where(present)
+        .groupBy(key, ts)
+        .agg(F.max(value).alias("_p"), *[F.max(s).alias(s) for s in subs])
+    )
+    cadence = meter_cadence(reading_intervals(df, key, ts), key)
+    sub_wh = sum((F.coalesce(F.col(s), F.lit(0.0)) for s in subs[1:]), F.coalesce(F.col(subs[0]), F.lit(0.0)))
+    daily = (
+        readings.join(cadence, key)
+        .groupBy(key, F.to_date(ts).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.sum(F.col("_p") * F.col("cadence_seconds") / F.lit(3600.0)).alias("energy_kwh"),
+            F.sum(sub_wh / F.lit(1000.0)).alias("sub_metered_kwh"),
+        )
+    )
+    return daily.withColumn("sub_metered_share", F.try_divide(F.col("sub_metered_kwh"), F.col("energy_kwh")))

@@ -34,6 +34,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     if hasattr(v, "tolist"):
         return v.tolist()
     if hasattr(v, "item"):
