@@ -24,13 +24,13 @@ def duplicate_lines(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 def conflicting_readings(valid: DataFrame, key=("meter_id", "timestamp"), measures=MEASURES) -> DataFrame:
     """Keys whose valid lines carry more than one distinct set of measures.
 
-    ``valid`` holds parsed, valid lines with ``exported_at``.  The lines are shuffled
-    once on the key; the per-version and per-key aggregations both run on that
-    partitioning, so no second exchange is needed.
+    ``valid`` holds parsed, valid lines with ``exported_at``.  Both aggregations are
+    combined inside each task before their shuffle, so a line delivered very many
+    times collapses to one row per task before it moves; no task ever receives all
+    copies of a line.
     """
     versions = (
-        valid.repartition(*key)
-        .groupBy(*key, *measures)
+        valid.groupBy(*key, *measures)
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.min("exported_at").alias("_first"),

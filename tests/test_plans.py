@@ -60,9 +60,14 @@ def test_per_meter_top_k_limits_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in text
 
 
-def test_conflicts_shuffle_once_on_the_key(spark, sf_small):
-    text = final_plan(ingest.conflicting_readings(spark, sf_small))
-    assert text.count("Exchange hashpartitioning") == 1
+def test_conflicts_combine_copies_before_each_shuffle(spark, sf_small):
+    lines = final_plan(ingest.conflicting_readings(spark, sf_small)).split("\n")
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    # The node below every exchange is a partial aggregate.
+    for i in exchanges:
+        below = next(line for line in lines[i + 1:] if "HashAggregate" in line or "Scan" in line)
+        assert "HashAggregate" in below and "partial_" in below
 
 
 def test_threshold_is_a_scalar_subquery_not_a_join(spark, sf_small):
