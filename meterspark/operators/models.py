@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from meterspark.columns import FEATURES, P, SEED, SPLIT_SALT
 from meterspark.functions.hashing import key_hash
 from meterspark.operators.cleaning import drop_finite_incomplete
+from meterspark.session import checkpoint_dir
 from meterspark.sources.tables import spread
 
 
@@ -84,6 +85,10 @@ def forest_pipeline(
         subsamplingRate=1.0,
         bootstrap=True,
         featureSubsetStrategy="auto",
+        # Each row keeps its current node per tree instead of walking every tree from
+        # the root at every level; the cache is checkpointed every 10 levels.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler(features), rf])
 
@@ -94,6 +99,7 @@ def fit_linear(train: DataFrame, **kw) -> PipelineModel:
 
 def fit_forest(train: DataFrame, **kw) -> PipelineModel:
     """Fit the forest; its many passes over the binned rows use every core."""
+    checkpoint_dir(train.sparkSession)
     return forest_pipeline(**kw).fit(spread(train))
 
 
