@@ -86,3 +86,28 @@ def test_null_threshold_raises_no_threshold_alerts(spark):
     df = spark.createDataFrame([("a", 9.0, 9.0)], "timestamp string, Global_active_power double, prediction double")
     r = alert_rows(df, None).collect()[0]
     assert r.anom_thr == 0 and r.status == OK_STATUS
+
+
+def test_stop_while_running_then_resume(spark, scratch_dir, artefacts):
+    import time
+
+    from meterspark.streaming.job import start_scoring
+
+    model_path, thr_path = artefacts
+    feed = os.path.join(scratch_dir, "incoming")
+    os.makedirs(feed)
+    for f in range(6):
+        _write(feed, f"part_{f}.csv", FEED_HEADER, [_line(f"2024-11-0{f + 1}T00:0{m}:00.000Z", f"{m}.5") for m in range(4)])
+    out, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
+    run = start_scoring(spark, feed, model_path, thr_path, out, ck, console=False, processing_time="1 second", max_files_per_trigger=1)
+    q = run.queries[0]
+    deadline = time.time() + 120
+    while time.time() < deadline and not [p for p in q.recentProgress if p.numInputRows]:
+        time.sleep(0.5)
+    q.stop()
+    first = read_alerts(spark, out).count()
+    assert 0 < first <= 24
+    run_scoring(spark, feed, model_path, thr_path, out, ck, console=False)
+    rows = read_alerts(spark, out).collect()
+    assert len(rows) == 24
+    assert len({r.timestamp for r in rows}) == 24
