@@ -83,3 +83,24 @@ def meter_summary(df: DataFrame, key: str = "meter_id", value: str = P) -> DataF
         F.avg(v).alias("mean_power"),
         F.stddev_samp(v).alias("std_power"),
     )
+
+
+def peak_share(df: DataFrame, key: str = "meter_id", hour: str = "hour", value: str = P, peak_hours: tuple[int, int] = (17, 21)) -> DataFrame:
+    """Per group: the share of its consumption in the peak hours [start, end).
+
+    A meter reads at a fixed cadence, so the share of summed power is the share of
+    energy.  One partial + final aggregation.
+    """
+    ok = is_number_present(value)
+    in_peak = (F.col(hour) >= F.lit(peak_hours[0])) & (F.col(hour) < F.lit(peak_hours[1]))
+    v = F.when(ok, F.col(value))
+    return (
+        df.groupBy(key)
+        .agg(
+            F.count_if(ok).alias("n_readings"),
+            F.count_if(ok & in_peak).alias("n_peak"),
+            F.sum(v).alias("_total"),
+            F.sum(F.when(in_peak, v)).alias("_peak"),
+        )
+        .select(key, "n_readings", "n_peak", F.try_divide(F.coalesce(F.col("_peak"), F.lit(0.0)), F.col("_total")).alias("peak_share"))
+    )

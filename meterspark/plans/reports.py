@@ -337,3 +337,19 @@ SELECT reading_id, timestamp,
        CAST(CASE WHEN dayofweek(timezone('UTC', timestamp)) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
 FROM power_history
 """
+
+
+def peak_hour_share_per_meter(spark: SparkSession, data_dir: str, peak_hours: tuple[int, int] = (17, 21)) -> DataFrame:
+    """Per meter: its readings, those in the evening peak (17:00-20:59 UTC) and the peak share of its consumption."""
+    return PR.peak_share(history(spark, data_dir, ["meter_id", "hour", P]), peak_hours=peak_hours)
+
+
+PEAK_HOUR_SHARE_PER_METER_SQL = f"""
+SELECT meter_id,
+       CAST(count(*) FILTER (WHERE {_COUNTED}) AS BIGINT) AS n_readings,
+       CAST(count(*) FILTER (WHERE {_COUNTED} AND hour >= 17 AND hour < 21) AS BIGINT) AS n_peak,
+       CASE WHEN sum(Global_active_power) FILTER (WHERE {_COUNTED}) = 0 THEN NULL
+            ELSE coalesce(sum(Global_active_power) FILTER (WHERE {_COUNTED} AND hour >= 17 AND hour < 21), 0)
+                 / sum(Global_active_power) FILTER (WHERE {_COUNTED}) END AS peak_share
+FROM power_history GROUP BY meter_id
+"""

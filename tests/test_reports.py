@@ -35,6 +35,7 @@ CASES = [
     (plans.drop_incomplete, plans.DROP_INCOMPLETE_SQL),
     (plans.drop_extreme_peaks, plans.DROP_EXTREME_PEAKS_SQL),
     (plans.calendar_features, plans.CALENDAR_FEATURES_SQL),
+    (plans.peak_hour_share_per_meter, plans.PEAK_HOUR_SHARE_PER_METER_SQL),
 ]
 
 
@@ -93,3 +94,12 @@ def test_histogram_puts_maximum_in_last_bin(spark):
 def test_top_peaks_per_meter_plan_limits_before_shuffle(spark, sf_mid):
     plan = plans.top_peaks_per_meter(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+
+
+def test_peak_share(spark):
+    from meterspark.operators.profiles import peak_share
+
+    rows = [(1, 17, 3.0), (1, 20, 1.0), (1, 21, 4.0), (1, 3, None), (2, 5, 0.0), (3, 18, float("nan"))]
+    got = {r.meter_id: r for r in peak_share(spark.createDataFrame(rows, "meter_id long, hour int, Global_active_power double")).collect()}
+    assert (got[1].n_readings, got[1].n_peak, got[1].peak_share) == (3, 2, 0.5)
+    assert got[2].peak_share is None and got[3].n_readings == 0 and got[3].peak_share is None
