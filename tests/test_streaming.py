@@ -60,6 +60,9 @@ def test_rejects_bad_headers_counts_drops_and_resumes(spark, scratch_dir, artefa
     assert len(again) == 3
     assert sorted(r.timestamp for r in again)[-1] == "2024-11-02T00:00:00.000Z"
 
+    run_scoring(spark, feed, model_path, thr_path, out, ck, console=False)
+    assert read_alerts(spark, out).count() == 3
+
 
 def test_alert_rules(spark):
     # power, prediction -> anom_thr, anom_err, status real text; threshold 4.0, error limit 1.5
