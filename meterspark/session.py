@@ -20,14 +20,14 @@ from pyspark.sql import SparkSession
 logger = logging.getLogger("meterspark")
 
 
-def build_session(master: str = "local[*]", app_name: str = "meterspark", conf: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "meterspark", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs expect: UTC clock, adaptive execution.
 
     ``conf`` adds or overrides settings, for example ``{"spark.sql.shuffle.partitions": "2000"}``.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
