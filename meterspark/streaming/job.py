@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from meterspark.columns import ALERT_SCHEMA, MAX_ERROR_KW
 from meterspark.operators.models import load_model
@@ -28,6 +28,36 @@ from meterspark.streaming.source import feed_stream, strict_headers
 logger = logging.getLogger("meterspark")
 
 
+class LineCountReporter(StreamingQueryListener):
+    """Logs, for every finished micro-batch of a scoring query, its lines and dropped lines.
+
+    The counts come from the query's observed metrics, so they cost no extra pass.
+    ``batches`` keeps them per query id, for as long as the listener is registered.
+    """
+
+    def __init__(self, metric: str = "feed_lines") -> None:
+        self.metric = metric
+        self.batches: dict[str, list[dict]] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        row = (progress.observedMetrics or {}).get(self.metric)
+        if row is None:
+            return
+        entry = {"batch": progress.batchId, "n_lines": row["n_lines"], "n_dropped": row["n_dropped"]}
+        self.batches.setdefault(str(progress.id), []).append(entry)
+        logger.info(f"feed batch {progress.batchId}: {entry['n_lines']} lines, {entry['n_dropped']} dropped")
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 @dataclass
 class ScoringRun:
     queries: list[StreamingQuery]
@@ -89,8 +119,15 @@ def start_scoring(
     keep: Sequence[str] = (),
     partition_column: str | None = None,
     max_files_per_trigger: int | None = None,
+    reporter: LineCountReporter | None = None,
 ) -> ScoringRun:
-    """Start the CSV query (and the console query) over one alert definition."""
+    """Start the CSV query (and the console query) over one alert definition.
+
+    ``reporter``, when given, is registered with the session and reports every
+    micro-batch's line and dropped-line counts while the stream runs.
+    """
+    if reporter is not None:
+        spark.streams.addListener(reporter)
     alerts = alert_stream(spark, feed_dir, model_path, threshold_path, keep=keep, partition_column=partition_column, max_files_per_trigger=max_files_per_trigger)
     queries = []
     with strict_headers(spark):

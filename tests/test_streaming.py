@@ -94,7 +94,7 @@ def test_null_threshold_raises_no_threshold_alerts(spark):
 def test_stop_while_running_then_resume(spark, scratch_dir, artefacts):
     import time
 
-    from meterspark.streaming.job import start_scoring
+    from meterspark.streaming.job import LineCountReporter, start_scoring
 
     model_path, thr_path = artefacts
     feed = os.path.join(scratch_dir, "incoming")
@@ -102,14 +102,24 @@ def test_stop_while_running_then_resume(spark, scratch_dir, artefacts):
     for f in range(6):
         _write(feed, f"part_{f}.csv", FEED_HEADER, [_line(f"2024-11-0{f + 1}T00:0{m}:00.000Z", f"{m}.5") for m in range(4)])
     out, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
-    run = start_scoring(spark, feed, model_path, thr_path, out, ck, console=False, processing_time="1 second", max_files_per_trigger=1)
+    reporter = LineCountReporter()
+    run = start_scoring(
+        spark, feed, model_path, thr_path, out, ck, console=False, processing_time="1 second", max_files_per_trigger=1, reporter=reporter
+    )
     q = run.queries[0]
     deadline = time.time() + 120
     while time.time() < deadline and not [p for p in q.recentProgress if p.numInputRows]:
         time.sleep(0.5)
     q.stop()
+    # Listener events arrive on their own thread: give the last one a moment.
+    wait_until = time.time() + 10
+    while time.time() < wait_until and not reporter.batches.get(str(q.id)):
+        time.sleep(0.2)
+    spark.streams.removeListener(reporter)
     first = read_alerts(spark, out).count()
     assert 0 < first <= 24
+    reported = reporter.batches.get(str(q.id), [])
+    assert reported and all(b["n_lines"] == 4 and b["n_dropped"] == 0 for b in reported)
     run_scoring(spark, feed, model_path, thr_path, out, ck, console=False)
     rows = read_alerts(spark, out).collect()
     assert len(rows) == 24
