@@ -30,7 +30,8 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(spark, data_dir).where(F.col("split") == "train")
 
 
-def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete readings of the test part of the split."""
     return model_rows(spark, data_dir).where(F.col("split") == "test")
 
 
@@ -68,27 +69,27 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out readings scored with the linear model."""
-    scored = ML.predict(linear_model(spark, data_dir), test_rows(spark, data_dir))
+    scored = ML.predict(linear_model(spark, data_dir), held_out_rows(spark, data_dir))
     return scored.select("reading_id", F.col(P).alias("label"), "prediction")
 
 
 def predict_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out readings scored with the forest."""
     model = ML.fit_forest(train_rows(spark, data_dir))
-    scored = ML.predict(model, test_rows(spark, data_dir))
+    scored = ML.predict(model, held_out_rows(spark, data_dir))
     return scored.select("reading_id", F.col(P).alias("label"), "prediction")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out n, RMSE, MAE and R² of the linear model."""
-    scored = ML.predict(linear_model(spark, data_dir), test_rows(spark, data_dir))
+    scored = ML.predict(linear_model(spark, data_dir), held_out_rows(spark, data_dir))
     return ML.regression_metrics(scored).select(F.lit("linear").alias("model"), "n", "rmse", "mae", "r2")
 
 
 def forecasting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models on the training rows, evaluate on the test rows, save both."""
     out = work_dir(spark, "forecasting")
-    train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
+    train, test = train_rows(spark, data_dir), held_out_rows(spark, data_dir)
     sizes = {r["split"]: r["n"] for r in model_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     logger.info(f"forecasting_job: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
     results = []
@@ -105,7 +106,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'model_roundtrip')}/linear_model"
     ML.save_model(model, path)
     reloaded = ML.load_model(path)
-    test = test_rows(spark, data_dir)
+    test = held_out_rows(spark, data_dir)
     a = ML.predict(model, test).select("reading_id", "prediction")
     b = ML.predict(reloaded, test).select("reading_id", F.col("prediction").alias("reloaded_prediction"))
     return a.join(b, "reading_id")
@@ -124,7 +125,7 @@ def residual_anomalies(spark: SparkSession, data_dir: str, max_error: float = MA
 
 def forecast_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear-model error on held-out readings per hour of day."""
-    scored = ML.predict(linear_model(spark, data_dir), test_rows(spark, data_dir))
+    scored = ML.predict(linear_model(spark, data_dir), held_out_rows(spark, data_dir))
     return ML.error_by(scored, ["hour"])
 
 

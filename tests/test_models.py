@@ -68,7 +68,7 @@ def test_metrics_edge_case(spark):
 def forest_results(spark, data_root):
     sf = f"{data_root}/sf0.01"
     model = ML.fit_forest(plans.train_rows(spark, sf))
-    scored = ML.predict(model, plans.test_rows(spark, sf))
+    scored = ML.predict(model, plans.held_out_rows(spark, sf))
     return model, scored, sf
 
 
