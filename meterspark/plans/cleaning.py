@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.columns import MEASURES, ML_READY_COLUMNS, RAW_COLUMNS
+from meterspark.columns import MEASURES, ML_READY_COLUMNS, P, RAW_COLUMNS
 from meterspark.operators import cleaning as C
-from meterspark.operators.profiles import profile
+from meterspark.functions.numeric import is_number_present
 from meterspark.plans._common import raw_lines
 from meterspark.session import work_dir
 from meterspark.sources.sinks import write_parquet
@@ -122,8 +122,21 @@ def clean_and_write(spark: SparkSession, raw: DataFrame, out: str, max_kw: float
     write_parquet(kept, f"{out}/cleaned")
     metrics = observation.get
     table = spark.read.parquet(f"{out}/cleaned")
-    write_parquet(profile(table, ["hour"], "avg_consumption_hour", with_count=False), f"{out}/avg_hour")
-    write_parquet(profile(table, ["day"], "avg_consumption_day", with_count=False), f"{out}/avg_day")
+    # Both profiles come from one grouping-sets aggregation (one scan of the table);
+    # the result has one row per hour and per day of month.
+    both = (
+        table.where(is_number_present(P))
+        .groupingSets([["hour"], ["day"]], "hour", "day")
+        .agg(F.avg(P).alias("_avg"), F.grouping("day").alias("_by_hour"))
+        .persist()
+    )
+    try:
+        by_hour = both.where(F.col("_by_hour") == 1).select("hour", F.col("_avg").alias("avg_consumption_hour"))
+        by_day = both.where(F.col("_by_hour") == 0).select("day", F.col("_avg").alias("avg_consumption_day"))
+        write_parquet(by_hour, f"{out}/avg_hour")
+        write_parquet(by_day, f"{out}/avg_day")
+    finally:
+        both.unpersist()
     audit = {"n_raw": metrics.get("n_raw"), "n_cols": len(raw.columns), "n_clean": metrics.get("n_clean")}
     return {"cleaned": f"{out}/cleaned", "avg_hour": f"{out}/avg_hour", "avg_day": f"{out}/avg_day", "audit": audit}
 

@@ -52,3 +52,16 @@ def test_cleaned_table_and_profiles_are_written(spark, sf_small):
     days = spark.read.parquet(os.path.join(out, "avg_day"))
     assert days.columns == ["day", "avg_consumption_day"]
     assert cleaned.count() > 0
+
+
+def test_profiles_match_their_definition(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    cleaning.clean_raw_readings(spark, sf_mid)
+    out = _latest(spark, "clean_raw_readings")
+    table = spark.read.parquet(os.path.join(out, "cleaned"))
+    for key, name in (("hour", "avg_consumption_hour"), ("day", "avg_consumption_day")):
+        got = {r[0]: r[1] for r in spark.read.parquet(os.path.join(out, f"avg_{key}")).collect()}
+        want = {r[0]: r[1] for r in table.groupBy(key).agg(F.avg("Global_active_power")).collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
