@@ -4,8 +4,8 @@ The model has one weight per hashed feature and ordered thresholds between the g
 ``P(grade >= g) = sigmoid(score - threshold[g])``.  All grades share the weights, so a text
 gets one score, from which its expected grade and the probability of any tail of grades follow.
 
-Features are the distinct words of a text and its shares of capitals, digits, symbols and other
-punctuation in steps.  Words in fewer than ``min_share`` of the training texts get no weight.
+Features are the distinct words of a text and, in steps, its shares of capitals, digits, symbols,
+other punctuation and words that repeat the one before.  Words in fewer than ``min_share`` of the training texts get no weight.
 
 Fitting uses at most ``max_rows`` labelled texts (those whose ids hash lowest, so the choice
 depends neither on order nor on partitions) and runs on the driver; scoring runs over all
@@ -37,7 +37,7 @@ _KINDS[0][ord("A") : ord("Z") + 1] = True
 _KINDS[1][ord("0") : ord("9") + 1] = True
 _KINDS[2][list(b"#*$%&|<>@^~_{}[]\\/=+")] = True
 _KINDS[3][list(b"!?.,;:'\"()-")] = True
-N_FEATURES = HASHED + STEPS * len(_KINDS)
+N_FEATURES = HASHED + STEPS * (len(_KINDS) + 1)
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -49,11 +49,18 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     for k, kind in enumerate(_KINDS):
         total = np.append(0, np.cumsum(kind[words.data]))
         share = (total[words.offsets[1:]] - total[words.offsets[:-1]]) / np.maximum(sizes, 1)
-        ids = np.append(ids, np.arange(n) * N_FEATURES + HASHED + STEPS * k + np.minimum(np.sqrt(share) * STEPS, STEPS - 1).astype(np.int64))
+        ids = np.append(ids, np.arange(n) * N_FEATURES + HASHED + STEPS * k + _step(share))
+    again = np.append(0, np.cumsum(np.append(False, words.code[1:] == words.code[:-1])[: len(words.code)]))
+    share = (again[words.first[1:]] - again[words.first[:-1]]) / np.maximum(np.diff(words.first), 1)
+    ids = np.append(ids, np.arange(n) * N_FEATURES + HASHED + STEPS * len(_KINDS) + _step(share))
     ids = np.unique(ids)
     return ids % N_FEATURES, np.searchsorted(ids, np.arange(n + 1) * N_FEATURES)
 
 
+def _step(share: np.ndarray) -> np.ndarray:
+    return np.minimum(np.sqrt(share) * STEPS, STEPS - 1).astype(np.int64)
+
+
 @dataclass
 class OrdinalModel:
     weights: np.ndarray
@@ -68,7 +75,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(ids: np.ndarray, first: np.ndarray, grades: np.ndarray, min_share: float = 0.002, penalty: float = 2e-4, steps: int = 300) -> OrdinalModel:
+def fit_ordinal(ids: np.ndarray, first: np.ndarray, grades: np.ndarray, min_share: float = 0.002, penalty: float = 5e-5, damping: float = 5e-4, steps: int = 200) -> OrdinalModel:
     """Maximum likelihood of the cumulative-link model, with a squared penalty on the weights."""
     n, top = len(grades), int(grades.max(initial=0))
     if n == 0 or grades.min() == top:
@@ -97,13 +104,14 @@ def fit_ordinal(ids: np.ndarray, first: np.ndarray, grades: np.ndarray, min_shar
         for p, g, (m, v) in zip((weights, free), slopes, moments):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            p -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+            # The constant slows rare words down, or they would learn single texts by heart.
+            p -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + damping)
     out = np.zeros(N_FEATURES, dtype=np.float32)
     out[names] = weights
     return OrdinalModel(out, np.append(free[0], free[0] + np.cumsum(np.exp(free[1:]))))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, grade: Column, max_rows: int = 10_000) -> OrdinalModel:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, grade: Column, max_rows: int = 20_000) -> OrdinalModel:
     """Fit on at most ``max_rows`` labelled documents; ``grade`` is 0, 1, ... over ``labels``."""
     chosen = labels.select("doc_id", grade.cast("int").alias("grade")).where("doc_id IS NOT NULL AND grade IS NOT NULL")
     chosen = chosen.groupBy("doc_id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
