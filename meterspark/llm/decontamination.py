@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterspark.llm.joins import keeping_extras
 from meterspark.llm.words import LOWER, Words, map_batches, once_per_worker, slices
 from meterspark.session import work_dir
 from meterspark.sources.tables import read_table
@@ -116,10 +117,9 @@ def find_overlaps(
     """``docs`` with ``n_words``, ``hit_words`` (numbers of the words inside a benchmark window,
     from 0) and ``items`` (ids of the items found, as text).
 
-    These three names must be free in ``docs``.
+    Columns of ``docs`` with these three names give way.
     """
-    if taken := {"n_words", "hit_words", "items"} & {c.lower() for c in docs.columns}:
-        raise ValueError(f"rename these columns first: {sorted(taken)}")
+    docs = docs.drop("n_words", "hit_words", "items")
     items = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).where("text IS NOT NULL").distinct()
     blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
     found = docs
@@ -135,7 +135,7 @@ def find_overlaps(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents without any word inside a benchmark window; columns as in ``docs``."""
-    return find_overlaps(docs, benchmark, width).where(F.size("hit_words") == 0).select(*docs.columns)
+    return keeping_extras(docs, ["text"], lambda own: find_overlaps(own, benchmark, width).where(F.size("hit_words") == 0).drop("n_words", "hit_words", "items"))
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -143,7 +143,6 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFra
 
     Each run of hit words goes, with what stands between them; the rest stays as it is.
     """
-    found = find_overlaps(docs, benchmark, width)
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
@@ -161,7 +160,10 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFra
                     out[i] = b"".join([*parts, text[edge : words.offsets[i - at + 1]].tobytes()]).decode()
         return pa.array(out, pa.string())
 
-    return found.withColumn("text", cut("text", "hit_words")).select(*docs.columns)
+    def clean(own: DataFrame) -> DataFrame:
+        return find_overlaps(own, benchmark, width).withColumn("text", cut("text", "hit_words")).select(*own.columns)
+
+    return keeping_extras(docs, ["text"], clean)
 
 
 def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,20 +23,16 @@ label NULL.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterspark.llm.joins import staged, with_value
 from meterspark.llm.words import map_batches, mix, slices
-from meterspark.session import work_dir
 from meterspark.sources.tables import read_table
 
 BANDS, ROWS = 20, 5
-#: Copies of the small side of a join with a hot key; the rows of the key are dealt over them.
-SALTS = 16
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, first: np.ndarray, k: int) -> np.ndarray:
@@ -112,63 +108,46 @@ def _sketches(batch: pa.RecordBatch, width: int, bands: int, rows: int) -> pa.Re
     )
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: each step is computed once, and
-    a lost executor costs no more than the step at hand."""
-    path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _with_value(rows: DataFrame, values: DataFrame, key: str, salt: str) -> DataFrame:
-    """Left join with one row per ``key``; the rows of a hot key are dealt over many tasks."""
-    salted = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(SALTS)).cast("int")).join(salted, [key, "_salt"], "left").drop("_salt")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``: the smallest node it is linked to.
 
     Each round points every node to the smallest root around it, then shortens the paths.
     """
-    ways = _staged(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
+    ways = staged(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
     label = ways.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root"))
     while True:
-        label = _staged(label, "labels")
+        label = staged(label, "labels")
         around = ways.join(label.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         # What a node learns also goes to its present root, so that whole classes move at once.
         moved = label.join(around, "node").select("node", "root", F.least("root", "near").alias("next"))
         told = moved.groupBy(F.col("root").alias("node")).agg(F.min("next").alias("told"))
         better = moved.join(told, "node", "left").select("node", "root", F.least("next", F.coalesce("told", "next")).alias("next"))
-        better = _staged(better, "labels")
+        better = staged(better, "labels")
         if better.where(F.col("next") < F.col("root")).isEmpty():
             return label
         jump = better.select(F.col("node").alias("next"), F.col("next").alias("further"))
         label = better.join(jump, "next", "left").select("node", F.least("next", F.coalesce("further", "next")).alias("root"))
 
 
-def near_duplicate_classes(
-    docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS, max_rounds: int | None = None
+def _classes(
+    docs: DataFrame, similarity: float, width: int, bands: int, rows: int, max_rounds: int | None
 ) -> DataFrame:
-    """One row for each row of ``docs(doc_id, text)``: ``doc_id``, ``copy`` (hash of the text),
-    ``class_id`` (smallest id of the class) and ``class_size``; ``keep`` marks the one text of the
-    class that stays (the smallest id's; repeated rows of it are all marked).
-    """
+    """One row for each row of ``docs(row, doc_id, text)``: see :func:`near_duplicate_classes`."""
     rows_in = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.unhex(F.md5(F.coalesce("text", F.concat(F.lit("\0null "), F.uuid())))).alias("copy"), "text"
+        "row", "doc_id", F.unhex(F.md5(F.coalesce("text", F.concat(F.lit("\0null "), F.uuid())))).alias("copy"), "text"
     )
     schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy binary, bands array<long>, elements array<int>"
-    sketches = _staged(map_batches(rows_in, lambda b: _sketches(b, width, bands, rows), schema), "sketches")
+    sketches = staged(map_batches(rows_in, lambda b: _sketches(b, width, bands, rows), schema), "sketches")
 
     copies = sketches.groupBy("copy").agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = _with_value(sketches.select("row", "doc_id", "copy"), copies, "copy", "row").withColumn("node", F.coalesce("node", "row"))
-    members = _staged(members, "members")
+    members = with_value(sketches.select("row", "doc_id", "copy"), copies, "copy", "row").withColumn("node", F.coalesce("node", "row"))
+    members = staged(members, "members")
     nodes = members.where("row = node").select("node")
     sets = sketches.select(F.col("row").alias("node"), "elements")
 
     shared = sketches.select(F.col("row").alias("node"), F.explode("bands").alias("band")).join(nodes, "node", "left_semi")
     groups = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = _staged(_with_value(shared, groups, "band", "node").where("n > 1"), "bands")
+    shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands")
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
     root, links, round_ = None, None, 0
     while max_rounds is None or round_ < max_rounds:
@@ -180,10 +159,10 @@ def near_duplicate_classes(
             here = here.join(mixed, "band", "left_semi")
         rank = F.struct("central", F.xxhash64("node", F.lit(round_))) if round_ == 0 else F.struct(F.xxhash64("node", "band", F.lit(round_)))
         centre = here.groupBy("band").agg(F.max_by(F.struct("node", "root"), rank).alias("centre"))
-        pairs = _with_value(here, centre, "band", "node").where("root != centre.root").select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+        pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
-        found = _staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"), "found")
+        found = staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"), "found")
         round_ += 1
         if found.isEmpty():
             break
@@ -193,13 +172,26 @@ def near_duplicate_classes(
         members = members.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     else:
         members = members.withColumn("root", F.col("node"))
-    classes = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("first"), F.count("*").alias("class_size"))
-    return _with_value(members, classes, "root", "row").select(
-        "doc_id", "copy", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy"))).alias("keep")
-    )
+    classes = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("class_size"))
+    return with_value(members, classes, "root", "row").select("row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("keep"))
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS, max_rounds: int | None = None) -> DataFrame:
+    """One row for each row of ``docs(doc_id, text)``: ``doc_id``, ``class_id`` (smallest id of the
+    class) and ``class_size``; ``keep`` marks the one row of the class that stays, one with that id.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return _classes(numbered, similarity, width, bands, rows, max_rounds).drop("row")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
+    """One document of each class; columns as in ``docs``."""
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    classes = _classes(numbered.select("row", "doc.doc_id", "doc.text"), similarity, width, BANDS, ROWS, None)
+    return numbered.join(classes.where("keep").select("row"), "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document, and whether it's the one that stays."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return near_duplicate_classes(docs).select("doc_id", "class_id", "class_size", "keep")
+    return near_duplicate_classes(docs)

@@ -154,9 +154,12 @@ def document_grade() -> Column:
     return F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that are good with a probability of ``least`` or more; columns as in ``docs``."""
-    model = fit_on_labels(docs, labels, document_grade())
+def keep_good(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, least: float = 0.5) -> DataFrame:
+    """The documents that are good with a probability of ``least`` or more; columns as in ``docs``.
+
+    The texts that ``labels`` speak of are taken from ``labelled``, or else from ``docs``.
+    """
+    model = fit_on_labels(docs if labelled is None else labelled, labels, document_grade())
     name = f"_grading_{uuid.uuid4().hex[:8]}"
     return grade_documents(docs, model, to=name).where(F.element_at(f"{name}.tails", -1) >= least).select(*docs.columns)
 
