@@ -53,32 +53,32 @@ def running_xor(df: DataFrame, values: str, to: str) -> DataFrame:
     return df.withColumn(to, F.concat(zero, F.flatten(inner))).drop("_blocks", "_bases")
 
 
-def _words(line: str) -> Column:
-    return F.filter(F.split(F.lower(line), f"[{SPACES}]+"), lambda w: w != "")
+def split_lines(rows: DataFrame, min_words: int) -> DataFrame:
+    """Every line with a word of ``rows(row, text)``: ``row``, ``number`` in the text, ``place`` in the
+    corpus, ``words`` with one space between, ``line``, their hash, and ``halves``, hashes of its ends."""
+    lines = rows.select("row", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "raw"))
+    lines = lines.select("row", "number", F.btrim(F.regexp_replace("raw", f"[{SPACES}]+", " ")).alias("words")).where("words <> ''")
+    n = F.length("words") - F.length(F.translate("words", " ", "")) + 1
+    lines = lines.withColumn("n", n.cast("int"))
 
+    def end(words: int, side: int) -> Column:
+        return F.xxhash64(F.lit(side), F.call_function("substring_index", F.col("words"), F.lit(" "), side * F.floor((F.col("n") - words) / 2).cast("int")))
 
-def split_lines(rows: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every line with a word of ``rows(row, text)``: ``row``, ``number`` in the text, ``place`` in the
-    corpus, ``words`` as one string, and ``line``, their hash."""
-    lines = rows.select("row", F.posexplode(F.split(text_col, "\n")).alias("number", "raw"))
-    lines = lines.select("row", "number", F.array_join(_words("raw"), " ").alias("words")).where("words <> ''")
-    return lines.select("row", "number", F.monotonically_increasing_id().alias("place"), F.xxhash64("words").alias("line"), "words")
+    # Partners differ by one word in length at most, so a line is halved as it is and one shorter.
+    halves = F.array_distinct(F.array(end(0, 1), end(1, 1), end(0, -1), end(1, -1)))
+    return lines.select("row", "number", F.monotonically_increasing_id().alias("place"), F.xxhash64("words").alias("line"), "words", F.when(F.col("n") >= min_words, halves).alias("halves"))
 
 
-def first_near_copies(lines: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
+def first_near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """``(line, near)`` for lines with a near copy: the place of the earliest, at most their own.
 
     ``lines`` are those of :func:`split_lines`; ``firsts`` has the first ``place`` of each ``line``.
     """
-    words = F.split("words", " ")
-    n = F.size(words)
-    # Partners differ by one word in length at most, so a line is halved as it is and one shorter.
-    sizes = (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int"))
-    halves = [F.xxhash64(F.lit(0), F.slice(words, F.lit(1), size)) for size in sizes] + [F.xxhash64(F.lit(1), F.slice(words, n - size + 1, size)) for size in sizes]
-    keys = lines.where(n >= min_words).select("line", F.explode(F.array_distinct(F.array(*halves))).alias("half"))
+    keys = lines.select("line", F.explode("halves").alias("half"))
     shared = keys.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half", F.lit(True).alias("shared"))
     able = with_value(keys, shared, "half", "line").where("shared").select("line").distinct().join(firsts, "line").select("place")
 
+    words = F.split("words", " ")
     # The hash of each word at its place, and at one place further to the left.
     able = lines.join(able, "place", "left_semi").select(
         "line", "place", F.transform(words, lambda w, i: F.xxhash64(w, i)).alias("here"), F.transform(words, lambda w, i: F.xxhash64(w, i - 1)).alias("left")
@@ -104,12 +104,12 @@ def first_near_copies(lines: DataFrame, firsts: DataFrame, min_words: int) -> Da
     return found.groupBy("line").agg(F.min(near).alias("near"))
 
 
-def repeated_lines(rows: DataFrame, text_col: str = "text", min_words: int = 5) -> DataFrame:
+def repeated_lines(rows: DataFrame, min_words: int = 5) -> DataFrame:
     """``(row, dropped)`` for every row of ``rows(row, text)`` with lines that have an earlier near
     copy: their numbers, from 0 and in order."""
-    lines = staged(split_lines(rows, text_col), "lines")
+    lines = staged(split_lines(rows, min_words), "lines")
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
-    near = first_near_copies(lines, firsts, min_words)
+    near = first_near_copies(lines, firsts)
     # Only lines that repeat, or are near to an earlier one, can go.
     counts = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(near, "line", "left")
     first = F.least("first", "near")
@@ -122,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, text_col: str = "text", min_words: int
     """``docs`` without the lines that have an earlier near copy; columns as in ``docs``."""
     numbered = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
     text = F.col(f"doc.`{text_col}`")
-    dropped = repeated_lines(numbered.select("row", text.alias("text")), "text", min_words)
+    dropped = repeated_lines(numbered.select("row", text.alias("text")), min_words)
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("dropped", i))
     cleaned = F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(kept, "\n"))
     return numbered.join(dropped, "row", "left").select(*[(cleaned if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

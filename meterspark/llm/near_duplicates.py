@@ -151,14 +151,13 @@ def _classes(
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
     root, links, round_ = None, None, 0
     while max_rounds is None or round_ < max_rounds:
-        if root is None:
-            here = shared.withColumn("root", F.col("node"))
-        else:  # only groups that still hold several classes
+        here = shared.withColumn("root", F.col("node"))
+        if root is not None:
             here = shared.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            mixed = here.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-            here = here.join(mixed, "band", "left_semi")
         rank = F.struct("central", F.xxhash64("node", F.lit(round_))) if round_ == 0 else F.struct(F.xxhash64("node", "band", F.lit(round_)))
-        centre = here.groupBy("band").agg(F.max_by(F.struct("node", "root"), rank).alias("centre"))
+        groups = here.groupBy("band").agg(F.max_by(F.struct("node", "root"), rank).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high"))
+        # Only groups that still hold several classes, and of these only what isn't in the centre's.
+        centre = groups.where("low < high").select("band", "centre")
         pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
