@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterspark.columns import P, SIGMA_K
 from meterspark.functions.alerts import over_limit
 from meterspark.functions.numeric import is_number_present
+from meterspark.operators.keyed import with_value
 from meterspark.operators.ordering import top_n, top_n_per_group
 
 
@@ -73,7 +74,8 @@ def anomaly_rate_by(df: DataFrame, threshold: Column, keys: list[Column | str],
 
 def top_anomalies(df: DataFrame, threshold: Column, n: int = 20, value: str = P, tie_keys: tuple[str, ...] = ("timestamp", "reading_id")) -> DataFrame:
     """The ``n`` anomalies with the highest value; ties by ``tie_keys`` ascending."""
-    anomalies = zscore_flag(counted(df, value), threshold, value).where(F.col("is_anomaly") == 1)
+    # A plain comparison reaches the scan; one of the flag doesn't.
+    anomalies = zscore_flag(counted(df, value).where(F.col(value) > threshold), threshold, value)
     return top_n(anomalies, [F.col(value).desc(), *tie_keys], n)
 
 
@@ -94,13 +96,11 @@ def meter_thresholds(df: DataFrame, key: str = "meter_id", value: str = P, k: fl
 def with_meter_threshold(df: DataFrame, key: str = "meter_id", value: str = P, k: float = SIGMA_K) -> DataFrame:
     """Counted rows with their own meter's threshold attached.
 
-    The per-meter table has one row per meter.  The join is left to adaptive
-    execution: it becomes a broadcast join when the measured table is small, and
-    otherwise a sort-merge join whose skewed partitions (a meter holding a large share
-    of the rows) are split.
+    The readings of a meter are dealt over several tasks, so one that holds a large
+    share of the rows is no burden.
     """
     stats = meter_thresholds(df, key, value, k).select(key, "threshold")
-    return counted(df, value).join(stats, key)
+    return with_value(counted(df, value), stats, key, value)
 
 
 def zscore_threshold_per_meter(df: DataFrame, key: str = "meter_id", value: str = P, k: float = SIGMA_K) -> DataFrame:
@@ -110,7 +110,7 @@ def zscore_threshold_per_meter(df: DataFrame, key: str = "meter_id", value: str
     them and counted once more; the statistics ride along through the second group.
     """
     stats = meter_thresholds(df, key, value, k)
-    joined = counted(df, value).join(stats, key)
+    joined = with_value(counted(df, value), stats, key, value)
     return joined.groupBy(key).agg(
         F.max("mean_power").alias("mean_power"),
         F.max("std_power").alias("std_power"),

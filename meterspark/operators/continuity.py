@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterspark.operators.keyed import with_value
+
 
 def reading_intervals(df: DataFrame, key: str = "meter_id", ts: str = "timestamp") -> DataFrame:
     """One row per distinct reading time that has a predecessor: key, prev_ts, ts, seconds."""
@@ -46,7 +48,7 @@ def reading_gaps(df: DataFrame, key: str = "meter_id", ts: str = "timestamp") ->
     """Gaps longer than each meter's cadence, with the number of readings missing."""
     intervals = reading_intervals(df, key, ts)
     return (
-        intervals.join(meter_cadence(intervals, key), key)
+        with_value(intervals, meter_cadence(intervals, key), key, "prev_ts")
         .where(F.col("seconds") > F.col("cadence_seconds"))
         .select(
             key,
@@ -76,7 +78,7 @@ def daily_energy(df: DataFrame, key: str = "meter_id", ts: str = "timestamp", va
     cadence = meter_cadence(reading_intervals(df, key, ts), key)
     sub_wh = sum((F.coalesce(F.col(s), F.lit(0.0)) for s in subs[1:]), F.coalesce(F.col(subs[0]), F.lit(0.0)))
     daily = (
-        readings.join(cadence, key)
+        with_value(readings, cadence, key, ts)
         .groupBy(key, F.to_date(ts).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_readings"),

@@ -27,7 +27,6 @@ from meterspark.columns import FEATURES, P, SEED, SPLIT_SALT
 from meterspark.functions.hashing import key_hash
 from meterspark.operators.cleaning import drop_finite_incomplete
 from meterspark.session import checkpoint_dir
-from meterspark.sources.tables import spread
 
 
 def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str = P) -> DataFrame:
@@ -71,7 +70,7 @@ def linear_pipeline(features: Sequence[str] = FEATURES, label: str = P) -> Pipel
 
 
 def forest_pipeline(
-    features: Sequence[str] = FEATURES, label: str = P, trees: int = 50, depth: int = 10, bins: int = 32, seed: int = SEED
+    features: Sequence[str] = FEATURES, label: str = P, trees: int = 50, depth: int = 10, bins: int = 32, seed: int = SEED, features_per_split: str = "auto"
 ) -> Pipeline:
     rf = RandomForestRegressor(
         featuresCol="features",
@@ -84,7 +83,7 @@ def forest_pipeline(
         impurity="variance",
         subsamplingRate=1.0,
         bootstrap=True,
-        featureSubsetStrategy="auto",
+        featureSubsetStrategy=features_per_split,
         # Each row keeps its current node per tree instead of walking every tree from
         # the root at every level; the cache is checkpointed every 10 levels.
         cacheNodeIds=True,
@@ -97,10 +96,11 @@ def fit_linear(train: DataFrame, **kw) -> PipelineModel:
     return linear_pipeline(**kw).fit(train)
 
 
-def fit_forest(train: DataFrame, **kw) -> PipelineModel:
-    """Fit the forest; its many passes over the binned rows use every core."""
+def fit_forest(train: DataFrame, partitions: int | None = None, **kw) -> PipelineModel:
+    """Fit the forest.  ``partitions`` deals the rows anew first, for tables stored in fewer pieces
+    than there are cores."""
     checkpoint_dir(train.sparkSession)
-    return forest_pipeline(**kw).fit(spread(train))
+    return forest_pipeline(**kw).fit(train.repartition(partitions) if partitions else train)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

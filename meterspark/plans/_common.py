@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.columns import HISTORY_COLUMNS, RAW_COLUMNS
 from meterspark.session import use_utc
-from meterspark.sources.tables import read_table, spread
+from meterspark.sources.tables import read_table
 
 
 def history(spark: SparkSession, data_dir: str, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
@@ -17,10 +17,6 @@ def history(spark: SparkSession, data_dir: str, columns: Sequence[str] = HISTORY
 
 
 def raw_lines(spark: SparkSession, data_dir: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Raw export lines, spread over the cores when the table has fewer splits.
-
-    Every raw line goes through the text checks, so a table stored as one Parquet row
-    group would otherwise be parsed by a single task.
-    """
+    """Raw export lines."""
     use_utc(spark)
-    return spread(read_table(spark, data_dir, "power_raw", columns))
+    return read_table(spark, data_dir, "power_raw", columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +87,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.regression_metrics(scored).select(F.lit("linear").alias("model"), "n", "rmse", "mae", "r2")
 
 
+def fine_forest(train: DataFrame) -> PipelineModel:
+    """Power follows intensity almost exactly: fine bins and free choice of features catch that."""
+    return ML.fit_forest(train, bins=256, features_per_split="all")
+
+
 def forecasting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models on the training rows, evaluate on the test rows, save both."""
     out = work_dir(spark, "forecasting")
@@ -93,7 +99,7 @@ def forecasting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = {r["split"]: r["n"] for r in model_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     logger.info(f"forecasting_job: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
     results = []
-    for name, fit in (("linear", ML.fit_linear), ("random_forest", ML.fit_forest)):
+    for name, fit in (("linear", ML.fit_linear), ("random_forest", fine_forest)):
         model = fit(train)
         ML.save_model(model, f"{out}/{name}_model")
         results.append(ML.regression_metrics(ML.predict(model, test)).select(F.lit(name).alias("model"), "rmse", "mae", "r2"))
@@ -107,9 +113,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     ML.save_model(model, path)
     reloaded = ML.load_model(path)
     test = held_out_rows(spark, data_dir)
-    a = ML.predict(model, test).select("reading_id", "prediction")
-    b = ML.predict(reloaded, test).select("reading_id", F.col("prediction").alias("reloaded_prediction"))
-    return a.join(b, "reading_id")
+    both = ML.predict(reloaded, ML.predict(model, test).withColumnRenamed("prediction", "first"))
+    return both.select("reading_id", F.col("first").alias("prediction"), F.col("prediction").alias("reloaded_prediction"))
 
 
 def residual_anomalies(spark: SparkSession, data_dir: str, max_error: float = MAX_ERROR_KW) -> DataFrame:

@@ -47,6 +47,6 @@ r AS (SELECT meter_id, timestamp, max(Global_active_power) AS p,
       GROUP BY 1, 2),
 g AS (SELECT meter_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_readings,
              sum(p * cadence_seconds / 3600.0) AS energy_kwh, sum(sub_wh / 1000.0) AS sub_metered_kwh
-      FROM r JOIN cad USING (meter_id) GROUP BY 1, 2)
+      FROM r LEFT JOIN cad USING (meter_id) GROUP BY 1, 2)
 SELECT *, CASE WHEN energy_kwh = 0 THEN NULL ELSE sub_metered_kwh / energy_kwh END AS sub_metered_share FROM g
 """

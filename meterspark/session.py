@@ -49,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # Only for sessions without shared storage configured, such as a local run.
         current = tempfile.mkdtemp(prefix="meterspark-checkpoint-")
         logger.warning("spark.checkpoint.dir is not set; using local folder %s", current)

@@ -21,17 +21,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     if columns is not None:
         df = df.select(*columns)
     return df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` partitions (default parallelism).
-
-    A Parquet row group is the smallest unit a scan can split, so a small table
-    written as one row group is read by a single task.  Iterative work that makes many
-    passes over its input, such as fitting a forest, then runs on one core.  Large
-    tables have far more splits than cores and are returned unchanged.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if want > 1 and df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df

@@ -23,7 +23,7 @@ from meterspark.operators.models import load_model
 from meterspark.sources.threshold_json import load_threshold
 from meterspark.streaming import scoring as S
 from meterspark.streaming.sinks import await_all, start_console_sink, start_csv_sink
-from meterspark.streaming.source import feed_stream, strict_headers
+from meterspark.streaming.source import feed_stream
 
 logger = logging.getLogger("meterspark")
 
@@ -130,12 +130,11 @@ def start_scoring(
         spark.streams.addListener(reporter)
     alerts = alert_stream(spark, feed_dir, model_path, threshold_path, keep=keep, partition_column=partition_column, max_files_per_trigger=max_files_per_trigger)
     queries = []
-    with strict_headers(spark):
-        queries.append(start_csv_sink(alerts, output, f"{checkpoint_root}/csv", available_now, processing_time))
-        if console:
-            queries.append(
-                start_console_sink(S.alerts_only(alerts, console_alerts_only), f"{checkpoint_root}/console", 20, available_now, processing_time)
-            )
+    queries.append(start_csv_sink(alerts, output, f"{checkpoint_root}/csv", available_now, processing_time))
+    if console:
+        queries.append(
+            start_console_sink(S.alerts_only(alerts, console_alerts_only), f"{checkpoint_root}/console", 20, available_now, processing_time)
+        )
     return ScoringRun(queries, output, tuple(keep))
 
 

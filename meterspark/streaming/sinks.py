@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -39,27 +40,32 @@ def start_console_sink(
     processing_time: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Print up to ``rows`` untruncated rows of every micro-batch."""
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", False)
-        .option("numRows", rows)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Print up to ``rows`` untruncated rows of every micro-batch; only these reach the driver."""
+
+    def show(batch: DataFrame, number: int) -> None:
+        print(f"Batch: {number}")
+        batch.show(rows, truncate=False)
+
+    writer = stream.writeStream.foreachBatch(show).outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for every query; re-raise the first failure."""
-    for q in queries:
-        if timeout_s is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout_s)
+    """Wait for every query; re-raise the first failure as soon as it happens.
+
+    If the time is up first, all queries are stopped and a TimeoutError is raised.
+    """
+    end = None if timeout_s is None else time.monotonic() + timeout_s
+    while active := [q for q in queries if q.isActive]:
+        if failed := next((q.exception() for q in queries if q.exception() is not None), None):
+            raise failed
+        if end is not None and time.monotonic() > end:
+            for q in active:
+                q.stop()
+            raise TimeoutError(f"{len(active)} stream queries still ran after {timeout_s} s")
+        active[0].awaitTermination(1)
     for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+        if (failed := q.exception()) is not None:
+            raise failed

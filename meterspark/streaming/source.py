@@ -1,17 +1,14 @@
 """The feed source: a folder that receives headered, comma-separated files.
 
-Each file's first line must equal the expected header exactly, case included.  The
-check is Spark's own CSV header validation (``enforceSchema`` off) under a
-case-sensitive session, and a file that fails it is skipped as unreadable
-(``ignoreCorruptFiles``) instead of stopping the query.  Lines are bound to the
-declared schema by position; a short or malformed line gives NULL fields.
+A file is accepted if its first line equals the expected header exactly, case included.  Files are
+read whole, one row each, so the decision is made once per file and holds for all of its lines; a
+file that can't be read to its end stops the query instead of being scored in part.  Feed files hold
+a few thousand lines.  Lines are bound to the schema by position; a short or malformed line gives
+NULL fields.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,19 +16,6 @@ from pyspark.sql import types as T
 from meterspark.columns import FEED_SCHEMA
 
 
-def feed_reader(spark: SparkSession, schema: T.StructType = FEED_SCHEMA, max_files_per_trigger: int | None = None):
-    reader = (
-        spark.readStream.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("ignoreCorruptFiles", True)
-        .option("mode", "PERMISSIVE")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader
-
-
 def feed_stream(
     spark: SparkSession,
     folder: str,
@@ -40,29 +24,19 @@ def feed_stream(
     max_files_per_trigger: int | None = None,
     schema: T.StructType = FEED_SCHEMA,
 ) -> DataFrame:
-    """A streaming frame of feed lines with the name of the file each came in.
+    """A streaming frame of the lines of accepted files, with the name of the file each came in.
 
     The file name is taken from the file itself, or, when ``partition_column`` is
     given, from ``<partition_column>=<name>`` folders.
     """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if partition_column:
-        full = T.StructType(schema.fields + [T.StructField(partition_column, T.StringType())])
-        df = feed_reader(spark, full, max_files_per_trigger).csv(folder)
-        return df.withColumnRenamed(partition_column, file_column) if partition_column != file_column else df
-    df = feed_reader(spark, schema, max_files_per_trigger).csv(folder)
-    return df.withColumn(file_column, F.col("_metadata.file_name"))
-
-
-@contextmanager
-def strict_headers(spark: SparkSession) -> Iterator[None]:
-    """Compare header names case-sensitively while stream queries are started.
-
-    A started query keeps the settings it was started with, so the session setting
-    is restored right after.
-    """
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
+        reader = reader.schema(f"value string, `{partition_column}` string")
+    name = F.col(partition_column) if partition_column else F.col("_metadata.file_name")
+    files = reader.text(folder, wholetext=True).select(F.split("value", r"\r?\n").alias("lines"), name.alias(file_column))
+    accepted = files.where(F.get("lines", F.lit(0)) == ",".join(schema.names))
+    lines = accepted.select(file_column, F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line")).where("line <> ''")
+    parsed = lines.select(F.from_csv("line", schema.toDDL(), {"mode": "PERMISSIVE"}).alias("fields"), file_column)
+    return parsed.select("fields.*", file_column)
