@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from meterspark.operators.keyed import with_value
 from meterspark.session import work_dir
 
-SALTS = 16
+__all__ = ["keeping_extras", "staged", "with_value"]
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -20,16 +20,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def with_value(rows: DataFrame, values: DataFrame, key: str, deal_by: str | Column) -> DataFrame:
-    """Left join ``rows`` with ``values``, which has one row per ``key``.
-
-    Each value is repeated for :data:`SALTS` salts, and the rows of a key are dealt over them by
-    a hash of ``deal_by``, so no task gets all rows of a hot key.
-    """
-    salted = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(SALTS)).cast("int")).join(salted, [key, "_salt"], "left").drop("_salt")
-
-
 def keeping_extras(docs: DataFrame, used: Collection[str], step: Callable[[DataFrame], DataFrame], adds: Collection[str] = ()) -> DataFrame:
     """``step(docs)``, while all columns but ``used`` have neutral names, so that they can't clash with
     those that ``step`` makes.  Columns of ``docs`` named like one that it ``adds`` give way."""
