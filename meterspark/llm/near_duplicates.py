@@ -129,6 +129,15 @@ def components(links: DataFrame) -> DataFrame:
         label = better.join(jump, "next", "left").select("node", F.least("next", F.coalesce("further", "next")).alias("root"))
 
 
+def _merged(root: DataFrame | None, joined: DataFrame) -> DataFrame:
+    """``root(node, root)`` after its classes were joined as ``joined(node, root)`` says."""
+    if root is None:
+        return joined
+    moved = with_value(root, joined.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "node")
+    single = joined.join(root.select("node"), "node", "left_anti")
+    return staged(moved.select("node", F.coalesce("next", "root").alias("root")).union(single), "classes")
+
+
 def _classes(
     docs: DataFrame, similarity: float, width: int, bands: int, rows: int, max_rounds: int | None
 ) -> DataFrame:
@@ -149,24 +158,27 @@ def _classes(
     groups = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands")
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
-    root, links, round_ = None, None, 0
+    root, round_ = None, 0
     while max_rounds is None or round_ < max_rounds:
         here = shared.withColumn("root", F.col("node"))
         if root is not None:
             here = shared.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rank = F.struct("central", F.xxhash64("node", F.lit(round_))) if round_ == 0 else F.struct(F.xxhash64("node", "band", F.lit(round_)))
+        # Later centres are drawn by class, so that a small class beside a large one gets its turn.
+        drawn = F.struct(F.xxhash64("root", "band", F.lit(round_)), F.xxhash64("node", "band", F.lit(round_)))
+        rank = drawn if round_ else F.struct("central", F.xxhash64("node"))
         groups = here.groupBy("band").agg(F.max_by(F.struct("node", "root"), rank).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high"))
         # Only groups that still hold several classes, and of these only what isn't in the centre's.
         centre = groups.where("low < high").select("band", "centre")
-        pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+        own = F.struct("node", "root")
+        pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least(own, "centre").alias("x"), F.greatest(own, "centre").alias("y"))
+        pairs = staged(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct(), "pairs")
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
-        found = staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"), "found")
+        found = staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), "found")
         round_ += 1
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        root = components(links)
+        root = _merged(root, components(found))
     if root is not None:
         members = members.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     else:
