@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.llm.joins import staged, with_value
+from meterspark.llm.joins import remove_steps, rows_by_number, staged, with_value
 from meterspark.llm.words import map_batches, mix, slices
 from meterspark.sources.tables import read_table
 
@@ -108,55 +108,57 @@ def _sketches(batch: pa.RecordBatch, width: int, bands: int, rows: int) -> pa.Re
     )
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, made: list[str] | None = None) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``: the smallest node it is linked to.
 
     Each round points every node to the smallest root around it, then shortens the paths.
+    The folders of stored steps are added to ``made``.
     """
-    ways = staged(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
+    ways = staged(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links", made)
     label = ways.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root"))
     while True:
-        label = staged(label, "labels")
+        label = staged(label, "labels", made)
         around = ways.join(label.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         # What a node learns also goes to its present root, so that whole classes move at once.
         moved = label.join(around, "node").select("node", "root", F.least("root", "near").alias("next"))
         told = moved.groupBy(F.col("root").alias("node")).agg(F.min("next").alias("told"))
         better = moved.join(told, "node", "left").select("node", "root", F.least("next", F.coalesce("told", "next")).alias("next"))
-        better = staged(better, "labels")
+        better = staged(better, "labels", made)
         if better.where(F.col("next") < F.col("root")).isEmpty():
             return label
         jump = better.select(F.col("node").alias("next"), F.col("next").alias("further"))
         label = better.join(jump, "next", "left").select("node", F.least("next", F.coalesce("further", "next")).alias("root"))
 
 
-def _merged(root: DataFrame | None, joined: DataFrame) -> DataFrame:
+def _merged(root: DataFrame | None, joined: DataFrame, made: list[str]) -> DataFrame:
     """``root(node, root)`` after its classes were joined as ``joined(node, root)`` says."""
     if root is None:
         return joined
     moved = with_value(root, joined.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "node")
     single = joined.join(root.select("node"), "node", "left_anti")
-    return staged(moved.select("node", F.coalesce("next", "root").alias("root")).union(single), "classes")
+    return staged(moved.select("node", F.coalesce("next", "root").alias("root")).union(single), "classes", made)
 
 
 def _classes(
     docs: DataFrame, similarity: float, width: int, bands: int, rows: int, max_rounds: int | None
 ) -> DataFrame:
     """One row for each row of ``docs(row, doc_id, text)``: see :func:`near_duplicate_classes`."""
+    made: list[str] = []
     rows_in = docs.select(
         "row", "doc_id", F.unhex(F.md5(F.coalesce("text", F.concat(F.lit("\0null "), F.uuid())))).alias("copy"), "text"
     )
     schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy binary, bands array<long>, elements array<int>"
-    sketches = staged(map_batches(rows_in, lambda b: _sketches(b, width, bands, rows), schema), "sketches")
+    sketches = staged(map_batches(rows_in, lambda b: _sketches(b, width, bands, rows), schema), "sketches", made)
 
     copies = sketches.groupBy("copy").agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = with_value(sketches.select("row", "doc_id", "copy"), copies, "copy", "row").withColumn("node", F.coalesce("node", "row"))
-    members = staged(members, "members")
+    members = staged(members, "members", made)
     nodes = members.where("row = node").select("node")
-    sets = sketches.select(F.col("row").alias("node"), "elements")
+    elements = sketches.select(F.col("row").alias("node"), "elements")
 
     shared = sketches.select(F.col("row").alias("node"), F.explode("bands").alias("band")).join(nodes, "node", "left_semi")
     groups = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands")
+    shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands", made)
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
     root, round_ = None, 0
     while max_rounds is None or round_ < max_rounds:
@@ -171,20 +173,25 @@ def _classes(
         centre = groups.where("low < high").select("band", "centre")
         own = F.struct("node", "root")
         pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least(own, "centre").alias("x"), F.greatest(own, "centre").alias("y"))
-        pairs = staged(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct(), "pairs")
+        pairs = staged(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct(), "pairs", made)
+        compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared", made)
+        sets = rows_by_number(elements, compared, "node", "left_semi")
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
-        found = staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), "found")
+        found = staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), "found", made)
         round_ += 1
         if found.isEmpty():
             break
-        root = _merged(root, components(found))
+        root = _merged(root, components(found, made), made)
     if root is not None:
         members = members.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     else:
         members = members.withColumn("root", F.col("node"))
     classes = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("class_size"))
-    return with_value(members, classes, "root", "row").select("row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("keep"))
+    judged = with_value(members, classes, "root", "row").select("row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("keep"))
+    judged = staged(judged, "near-duplicates")
+    remove_steps(docs.sparkSession, made)  # the sketches are about as large as the texts
+    return judged
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS, max_rounds: int | None = None) -> DataFrame:
@@ -199,7 +206,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int =
     """One document of each class; columns as in ``docs``."""
     numbered = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
     classes = _classes(numbered.select("row", "doc.doc_id", "doc.text"), similarity, width, BANDS, ROWS, None)
-    return numbered.join(classes.where("keep").select("row"), "row", "left_semi").select("doc.*")
+    return rows_by_number(numbered, classes.where("NOT keep").select("row"), "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
