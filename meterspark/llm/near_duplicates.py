@@ -160,7 +160,7 @@ def _classes(
     groups = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands", made)
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
-    root, round_ = None, 0
+    root, before, round_ = None, None, 0
     while max_rounds is None or round_ < max_rounds:
         here = shared.withColumn("root", F.col("node"))
         if root is not None:
@@ -173,7 +173,11 @@ def _classes(
         centre = groups.where("low < high").select("band", "centre")
         own = F.struct("node", "root")
         pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least(own, "centre").alias("x"), F.greatest(own, "centre").alias("y"))
-        pairs = staged(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct(), "pairs", made)
+        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct()
+        if before is not None:  # what was compared in an earlier round stays apart
+            pairs = pairs.join(before, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "pairs", made)
+        before = pairs.select("a", "b") if before is None else before.union(pairs.select("a", "b"))
         compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared", made)
         sets = rows_by_number(elements, compared, "node", "left_semi")
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
