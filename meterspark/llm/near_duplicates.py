@@ -8,10 +8,15 @@ Jaccard similarity.  Only about ``k ln k + 2k`` darts are thrown per document, h
 elements it has; if a coordinate stays empty, the document throws for twice as long.
 
 **Join.**  Identical texts are folded into one node first.  The coordinates are cut into bands;
-nodes that share a band are candidates.  In each group of candidates, every node is compared
-with the most central one (that which shares the most bands with others), so a group of n nodes
-costs n comparisons.  The exact similarity of the element sets decides.  Groups that still hold
-several classes are compared again, class by class, until a round finds no new link.
+nodes that share a band are candidates.  In each group of candidates, every node is first compared
+with the most central one (that which shares the most bands with others), so a group of n copies
+becomes one class after n comparisons.  The exact similarity of the element sets decides.
+
+**Rest.**  Groups that still hold several classes are finished exactly.  Two sets of the wanted
+similarity share one of their rarest elements, however the elements are ranked, as long as all sets
+use the same ranking.  So the nodes of those groups are joined on their rarest elements, and every
+such pair from different classes is compared.  A passage that thousands of texts have in common is
+not rare, so it doesn't pair them with each other.
 
 **Classes** are connected components of the links, labelled with the smallest ``doc_id``.
 
@@ -25,6 +30,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +39,10 @@ from meterspark.llm.words import map_batches, mix, slices
 from meterspark.sources.tables import read_table
 
 BANDS, ROWS = 20, 5
+#: Rounds of comparing with centres, which only save comparisons later.
+CENTRE_ROUNDS = 3
+#: Elements are counted in so many cells to rank them by rarity (4 bytes each in every task).
+CELLS = 1 << 20
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, first: np.ndarray, k: int) -> np.ndarray:
@@ -108,6 +118,47 @@ def _sketches(batch: pa.RecordBatch, width: int, bands: int, rows: int) -> pa.Re
     )
 
 
+def _rarest(batch: pa.RecordBatch, load: np.ndarray, similarity: float) -> pa.RecordBatch:
+    """The rarest elements of every set, of which similar sets share one, with their places by rarity."""
+    sets = batch.column("elements")
+    size = pc.list_value_length(sets).to_numpy(zero_copy_only=False).astype(np.int64)
+    element, owner = sets.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(size)), size)
+    order = np.lexsort((element, load[element & (CELLS - 1)], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    few = place <= (size - np.ceil(similarity * size - 1e-6))[owner]
+    owner, node, root = owner[few], batch.column("node").to_numpy(), batch.column("root").to_numpy()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (node[owner], root[owner], element[order][few], place[few].astype(np.int32), size[owner].astype(np.int32))],
+        ["node", "root", "element", "place", "size"],
+    )
+
+
+def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b, of_a, of_b)``: all pairs of ``sets(node, root, elements)`` from different roots that can
+    be similar, with their roots; ``a`` is the smaller node."""
+    cell = F.col("element").bitwiseAND(F.lit(CELLS - 1)).alias("cell")
+    counts = sets.select(F.explode("elements").alias("element")).groupBy(cell).agg(F.count("*").alias("n")).toArrow()
+    load = np.zeros(CELLS, dtype=np.int32)
+    load[counts["cell"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 31) - 1)
+    rare = map_batches(sets.select("node", "root", "elements"), lambda b: _rarest(b, load, similarity), "node long, root long, element int, place int, size int")
+
+    # The largest class of an element isn't paired with itself, so it costs one row for each outsider.
+    largest = rare.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"))
+    rare = with_value(rare, largest.where("classes > 1").drop("classes"), "element", "node").where("largest IS NOT NULL")
+    # The smaller set of a pair has the element among even fewer of its rarest.
+    share = similarity / (1 + similarity)
+    x = rare.where(F.col("place") <= F.col("size") - F.ceil(2 * share * F.col("size") - 1e-6))
+    outside = F.col("root") != F.col("largest")
+
+    def joined(x: DataFrame, y: DataFrame) -> DataFrame:
+        x, y = (d.select("element", F.struct("node", "root").alias(c), F.col("size").alias(f"{c}_size"), (F.col("size") - F.col("place")).alias(f"{c}_left")) for d, c in ((x, "x"), (y, "y")))
+        enough = F.least("x_left", "y_left") >= share * (F.col("x_size") + F.col("y_size")) - 1e-6
+        return x.join(y, "element").where((F.col("x.root") != F.col("y.root")) & (F.col("x_size") <= F.col("y_size")) & enough).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+
+    pairs = joined(x.where(outside), rare).union(joined(x.where(~outside), rare.where(outside)))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct()
+
+
 def components(links: DataFrame, made: list[str] | None = None) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``: the smallest node it is linked to.
 
@@ -140,7 +191,7 @@ def _merged(root: DataFrame | None, joined: DataFrame, made: list[str]) -> DataF
 
 
 def _classes(
-    docs: DataFrame, similarity: float, width: int, bands: int, rows: int, max_rounds: int | None
+    docs: DataFrame, similarity: float, width: int, bands: int, rows: int
 ) -> DataFrame:
     """One row for each row of ``docs(row, doc_id, text)``: see :func:`near_duplicate_classes`."""
     made: list[str] = []
@@ -160,11 +211,24 @@ def _classes(
     groups = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands", made)
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
-    root, before, round_ = None, None, 0
-    while max_rounds is None or round_ < max_rounds:
-        here = shared.withColumn("root", F.col("node"))
-        if root is not None:
-            here = shared.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The classes that ``pairs`` link."""
+        compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared", made)
+        sets = rows_by_number(elements, compared, "node", "left_semi")
+        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
+        common = F.size(F.array_intersect("x", "y"))
+        return staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), "found", made)
+
+    def by_class() -> DataFrame:
+        """``shared`` with the class of every node so far."""
+        if root is None:
+            return shared.withColumn("root", F.col("node"))
+        return shared.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    root, before = None, None
+    for round_ in range(CENTRE_ROUNDS):
+        here = by_class()
         # Later centres are drawn by class, so that a small class beside a large one gets its turn.
         drawn = F.struct(F.xxhash64("root", "band", F.lit(round_)), F.xxhash64("node", "band", F.lit(round_)))
         rank = drawn if round_ else F.struct("central", F.xxhash64("node"))
@@ -178,15 +242,20 @@ def _classes(
             pairs = pairs.join(before, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs", made)
         before = pairs.select("a", "b") if before is None else before.union(pairs.select("a", "b"))
-        compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared", made)
-        sets = rows_by_number(elements, compared, "node", "left_semi")
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        found = staged(both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), "found", made)
-        round_ += 1
+        found = similar(pairs)
         if found.isEmpty():
             break
         root = _merged(root, components(found, made), made)
+
+    here = by_class()
+    several = here.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band", F.lit(True).alias("several"))
+    rest = staged(with_value(here, several, "band", "node").where("several").select("node", "root").distinct(), "rest", made)
+    if not rest.isEmpty():
+        sets = staged(rows_by_number(elements, rest.select("node"), "node", "left_semi").join(rest, "node"), "rest-sets", made)
+        pairs = staged(_rare_pairs(sets, similarity).join(before, ["a", "b"], "left_anti"), "pairs", made)
+        found = similar(pairs)
+        if not found.isEmpty():
+            root = _merged(root, components(found, made), made)
     if root is not None:
         members = members.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     else:
@@ -198,18 +267,18 @@ def _classes(
     return judged
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS, max_rounds: int | None = None) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row for each row of ``docs(doc_id, text)``: ``doc_id``, ``class_id`` (smallest id of the
     class) and ``class_size``; ``keep`` marks the one row of the class that stays, one with that id.
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return _classes(numbered, similarity, width, bands, rows, max_rounds).drop("row")
+    return _classes(numbered, similarity, width, bands, rows).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """One document of each class; columns as in ``docs``."""
     numbered = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
-    classes = _classes(numbered.select("row", "doc.doc_id", "doc.text"), similarity, width, BANDS, ROWS, None)
+    classes = _classes(numbered.select("row", "doc.doc_id", "doc.text"), similarity, width, BANDS, ROWS)
     return rows_by_number(numbered, classes.where("NOT keep").select("row"), "row", "left_anti").select("doc.*")
 
 
