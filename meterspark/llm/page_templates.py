@@ -7,7 +7,7 @@ occurs on at least ``min_pages`` pages and on a share of ``min_share`` of the si
 classes nest by their paths; the text directly inside a container of the template is a slot.
 
 Slots are judged once for the whole site.  Menus are mostly links; notices and credits say the same on
-all pages, outside the article; others are named for what they are (``nav``, ``footer``, ``ad``,
+all pages, inside an article or not; others are named for what they are (``nav``, ``footer``, ``ad``,
 ``comments``, ...).  What remains are the slots of the main text: those inside ``article`` or ``main``
 containers if a page has any with text, and all others if not.  Containers outside the template, as
 on sites with a single page, are judged by their names alone.
@@ -135,10 +135,10 @@ def _is_aside(path: str) -> bool:
 def main_text(html: str | None, dropped: frozenset[str] = frozenset()) -> str:
     """The text of the slots that remain; ``dropped`` are paths that the site's template rules out."""
     blocks = [(path, text) for path, text in _Page(html or "").blocks if not _is_aside(path)]
-    # If nothing else has text, what is the same on all pages isn't template but a copied page.
-    blocks = [(path, text) for path, text in blocks if path not in dropped] or blocks
-    inside = [text for path, text in blocks if _is_main(path)]
-    return " ".join(inside or [text for _, text in blocks])
+    blocks = [(path, text) for path, text in blocks if _is_main(path)] or blocks
+    # If nothing else has text, what is the same on all pages isn't template but a copied article or page.
+    kept = [text for path, text in blocks if path not in dropped]
+    return " ".join(kept or [text for _, text in blocks])
 
 
 def site(url: str = "url") -> Column:
@@ -198,9 +198,7 @@ def _extract(pages: DataFrame, to: str, min_pages: int, min_share: float) -> Dat
     small_batches(pages.sparkSession)
     numbered = pages.select(site().alias("site"), F.monotonically_increasing_id().alias("page"), "html")
     slots = site_templates(numbered, min_pages, min_share)
-    # Inside an article, equal text on all pages only means that the article was copied.
-    apart = ~F.col("path").rlike(r"/(article|main)(\.|/|$)")
-    dropped = staged(slots.where(apart & (F.col("is_menu") | F.col("is_fixed"))).groupBy("site").agg(F.collect_list("path").alias("paths")), "templates")
+    dropped = staged(slots.where(F.col("is_menu") | F.col("is_fixed")).groupBy("site").agg(F.collect_list("path").alias("paths")), "templates")
     dropped = dropped.select(F.col("site").alias("_site"), F.col("paths").alias("_paths"))
 
     @F.arrow_udf("string")
