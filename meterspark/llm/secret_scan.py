@@ -9,7 +9,8 @@ back, step by step, to the characters of the original text that hold it.
 
 Edge cases: a NULL or empty text has no findings.  Rows are independent, so repeated rows get equal
 results.  A layer longer than ``max_layer`` characters plus eight times the text, as a decompression
-bomb makes it, isn't unpacked; ``too_large`` marks such texts instead.
+bomb makes it, is searched in overlapping pieces, and ``too_large`` marks such texts.  Layers may
+hold some unreadable characters.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
+import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +47,13 @@ ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-F
 BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
 PACKED = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ\x00": lzma.LZMADecompressor}
 
+#: Characters that texts for readers hardly hold.
+ODD = re.compile("[\\x00-\\x08\\x0e-\\x1f\\x7f-\\x9f\\ud800-\\uf8ff\\ufffd]")
+#: Bytes unpacked at a time, and characters that the pieces of a large layer share.
+CHUNK, OVERLAP = 1 << 20, 1 << 16
+#: Compressions undone in a row; data that unpacks to itself would never end.
+DEEPEST = 50
+
 FINDINGS = "struct<found: array<struct<kind: string, start: int, end: int, layer: int>>, too_large: boolean>"
 
 
@@ -74,6 +85,10 @@ class Layer:
         return self.sources[k][1] + at - self.ends[k]
 
 
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode(errors="surrogatepass"), digest_size=16).digest()
+
+
 def search(text: str) -> list[tuple[str, int, int]]:
     """The secrets that stand in ``text`` as it is."""
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
@@ -81,77 +96,141 @@ def search(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
 
 
-def _unescape(run: str, _most: int) -> str | None:
+def _unescape(run: str) -> Iterator[str]:
     if run[0] == "%":
         data = bytes.fromhex(run.replace("%", ""))
     elif run[1] == "u":
         data = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace").encode()
     else:
         data = bytes.fromhex(run.replace("\\x", ""))
-    return _readable(data)
+    yield data.decode(errors="replace")
 
 
-def _readable(data: bytes) -> str | None:
+def _inflated(chunks: Iterator[bytes], opener: Callable) -> Iterator[bytes]:
+    """The unpacked bytes, up to the first fault; parts packed one by one follow each other."""
+    unpacker = opener()
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.translate({9: " ", 10: " ", 13: " "}).isprintable() else None
+        for chunk in chunks:
+            while chunk or not getattr(unpacker, "needs_input", True):
+                if unpacker.eof:
+                    unpacker = opener()
+                yield unpacker.decompress(chunk, CHUNK)
+                chunk = unpacker.unused_data if unpacker.eof else getattr(unpacker, "unconsumed_tail", b"")
+                if unpacker.eof and not chunk:
+                    break
+        if hasattr(unpacker, "flush"):
+            yield unpacker.flush()
+    except (zlib.error, OSError, lzma.LZMAError, EOFError):
+        return
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """``data`` in chunks, with one compression after the other undone."""
+    chunks = iter([data])
+    for _ in range(DEEPEST):
+        first = b""
+        for chunk in chunks:
+            first += chunk
+            if len(first) >= 6:
+                break
+        chunks = chain([first], chunks)
+        opener = next((opener for start, opener in PACKED.items() if first.startswith(start)), None)
+        if opener is None:
+            break
+        try:
+            opener().decompress(first, 1)
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            break
+        chunks = _inflated(chunks, opener)
+    return chunks
 
 
-def _unpack(run: str, most: int) -> str | None:
-    """What a base64 run says, or None if it isn't one.  Raises OverflowError beyond ``most`` bytes."""
+def _unpack(run: str) -> Iterator[str]:
+    """What a base64 run says, piece by piece; nothing if it isn't one."""
     run = re.sub(r"[\r\n=]", "", run).replace("-", "+").replace("_", "/")
     if len(run) % 4 == 1:
-        return None
+        return
     try:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
-        return None
-    for start, opener in PACKED.items():
-        if data.startswith(start):
-            try:
-                unpacker = opener()
-                data = unpacker.decompress(data, most + 1)
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                break
-            if len(data) > most:
-                raise OverflowError
-            break
-    return _readable(data)
-
-
-def _decoded(layer: Layer, pattern: re.Pattern, decode, most: int) -> tuple[Layer | None, bool]:
-    """The layer with every run of ``pattern`` decoded; None if nothing could be."""
-    new, parts, at, length, too_large = Layer("", layer, layer.depth + 1), [], 0, 0, False
+        return
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in _unpacked(data):
+        yield decoder.decode(chunk)
+    yield decoder.decode(b"", True)
+
+
+def _readable(text: str) -> bool:
+    """Whether ``text`` is one, though some of its characters may be odd."""
+    return len(ODD.findall(text)) <= 0.2 * len(text)
+
+
+def _said(pieces: Iterator[str], most: int) -> str | None:
+    """All ``pieces`` as one text, or None if that isn't readable.  Raises OverflowError beyond ``most`` characters."""
+    parts, length = [], 0
+    for piece in pieces:
+        parts.append(piece)
+        length += len(piece)
+        if length > most:
+            raise OverflowError
+    text = "".join(parts)
+    return text if text and _readable(text) else None
+
+
+def _in_pieces(layer: Layer, span: tuple[int, int], decode: Callable, most: int) -> Iterator[Layer]:
+    """What the run at ``span`` says, as overlapping layers of about ``most`` characters."""
+    text, overlap = "", min(OVERLAP, most // 4)
+    for piece in chain(decode(layer.text[slice(*span)]), [None]):
+        text += piece or ""
+        if text and (piece is None or len(text) > most):
+            if _readable(text):
+                yield Layer(text, layer, layer.depth + 1, [0], [len(text)], [span])
+            text = text[-overlap:]
+
+
+def _decoded(layer: Layer, pattern: re.Pattern, decode: Callable, most: int) -> tuple[Layer | None, list[tuple[int, int]]]:
+    """The layer with every run of ``pattern`` decoded (None if nothing could be), and the runs that
+    say too much for that."""
+    new, parts, at, length, large = Layer("", layer, layer.depth + 1), [], 0, 0, []
     for m in pattern.finditer(layer.text):
+        start, end = m.span()
         try:
-            said = decode(m.group(), most - length)
+            said = _said(decode(m.group()), most - length)
         except OverflowError:
-            said, too_large = None, True
+            large.append((start, end))
+            continue
         if said:
-            parts += [layer.text[at : m.start()], said]
-            length += m.start() - at
+            parts += [layer.text[at:start], said]
+            length += start - at
             new.starts.append(length)
             length += len(said)
             new.ends.append(length)
-            new.sources.append(m.span())
-            at = m.end()
+            new.sources.append((start, end))
+            at = end
     if not parts:
-        return None, too_large
+        return None, large
     new.text = "".join([*parts, layer.text[at:]])
-    return new, too_large
+    return new, large
 
 
 def scan(text: str, max_layer: int = 16 << 20) -> tuple[list[tuple[str, int, int, int]], bool]:
-    """``(kind, start, end, layer)`` of every secret, and whether a layer was too large to unpack.
+    """``(kind, start, end, layer)`` of every secret, and whether a layer was so large that it was
+    searched in pieces.
 
     A secret found again in a deeper layer is listed once, unless more of it shows there.
     """
     most = max_layer + 8 * len(text)
     spans = {kind: [] for kind in KINDS}
-    work, seen, too_large = deque([Layer(text)]), {text}, False
-    while work:
+    work, seen, later, too_large = deque([Layer(text)]), {_digest(text)}, deque(), False
+    while work or later:
+        if not work:  # one piece of a large layer at a time
+            piece = next(later[0], None)
+            if piece is None:
+                later.popleft()
+            elif (digest := _digest(piece.text)) not in seen:
+                seen.add(digest)
+                work.append(piece)
+            continue
         layer = work.popleft()
         # A span lies inside an earlier one if any that begins no later reaches its end.
         begins = {kind: [start for start, _, _ in found] for kind, found in spans.items()}
@@ -164,9 +243,10 @@ def scan(text: str, max_layer: int = 16 << 20) -> tuple[list[tuple[str, int, int
         spans = {kind: sorted(set(found)) for kind, found in spans.items()}
         for pattern, decode in ((ESCAPES, _unescape), (BASE64, _unpack)):
             new, large = _decoded(layer, pattern, decode, most)
-            too_large |= large
-            if new is not None and new.text not in seen:
-                seen.add(new.text)
+            too_large |= bool(large)
+            later.extend(_in_pieces(layer, span, decode, most) for span in large)
+            if new is not None and (digest := _digest(new.text)) not in seen:
+                seen.add(digest)
                 work.append(new)
     found = [(start, KINDS.index(kind), end, depth) for kind in KINDS for start, end, depth in spans[kind]]
     return [(KINDS[k], start, end, depth) for start, k, end, depth in sorted(found)], too_large
