@@ -188,18 +188,40 @@ def _in_pieces(layer: Layer, span: tuple[int, int], decode: Callable, most: int)
             text = text[-overlap:]
 
 
+def _readings(text: str, start: int, end: int, decode: Callable, most: int) -> list[tuple[int, int, str | None]]:
+    """``(start, end, said)`` for the run from ``start`` to ``end``, where ``said`` is None beyond ``most``
+    characters.  Of several lines, the last may be prose, and each may stand for itself."""
+
+    def read(start: int, end: int) -> list[tuple[int, int, str | None]]:
+        try:
+            said = _said(decode(text[start:end]), most)
+        except OverflowError:
+            return [(start, end, None)]
+        return [(start, end, said)] if said else []
+
+    whole = read(start, end)
+    last = text.rfind("\n", start, end)
+    if last < 0 or (whole and not ODD.search(whole[0][2] or "")):
+        return whole
+    # What follows the last full line may not belong to it.
+    head = read(start, last)
+    if head and (not whole or not ODD.search(head[0][2] or "")):
+        return head + read(last + 1, end)
+    if whole:
+        return whole
+    lines = [(m.start() + start, m.end() + start) for m in re.finditer(r"[^\r\n]+", text[start:end])]
+    return [found for line in lines for found in read(*line)]
+
+
 def _decoded(layer: Layer, pattern: re.Pattern, decode: Callable, most: int) -> tuple[Layer | None, list[tuple[int, int]]]:
     """The layer with every run of ``pattern`` decoded (None if nothing could be), and the runs that
     say too much for that."""
     new, parts, at, length, large = Layer("", layer, layer.depth + 1), [], 0, 0, []
     for m in pattern.finditer(layer.text):
-        start, end = m.span()
-        try:
-            said = _said(decode(m.group()), most - length)
-        except OverflowError:
-            large.append((start, end))
-            continue
-        if said:
+        for start, end, said in _readings(layer.text, *m.span(), decode, most - length):
+            if said is None:
+                large.append((start, end))
+                continue
             parts += [layer.text[at:start], said]
             length += start - at
             new.starts.append(length)
