@@ -2,12 +2,14 @@
 
 Each source gets a rate: its target share of the mixture over its share of the input, times the
 size of the mixture in passes over the input.  A document is repeated k times, where k is drawn
-from the Poisson distribution with that mean: a hash of the document gives a uniform number, and
-the distribution function, kept once per source, is inverted at it.  Every run draws the same.
+from the Poisson distribution with that mean: a hash of the document and its stored row number gives
+a uniform number, and the distribution function, kept once per source, is inverted at it.  Every run
+over the same stored table draws the same.
 The copies are then dealt over all partitions in hash order.
 
 Edge cases: NULL counts as a source of its own.  Sources without a weight are left out when
-weights are given.  NULL and empty texts count with one byte.  Repeated rows are drawn alike.
+weights are given.  NULL and empty texts count with one byte.  Repeated rows and
+rows with the same id or none are drawn one by one.
 An empty table gives an empty mixture.
 """
 
@@ -18,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.llm.joins import keeping_extras, with_value
+from meterspark.llm.joins import keeping_extras, staged, with_value
 from meterspark.sources.tables import read_table
 
 #: Up to this many sources, their rates (about 1 KB each) are sent to every task.
@@ -60,17 +62,19 @@ def mix_sources(
 
 
 def _mix(docs: DataFrame, weights: Mapping[str | None, float] | None, passes: float, temper: float, seed: int, copy_col: str | None) -> DataFrame:
+    names = [f"`{c}`" for c in docs.columns]
+    # Stored, so that a row keeps its number if a task is run again.
+    docs = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     table = _poisson_table(source_rates(docs, weights, passes, temper)).select(F.struct("source").alias("_of"), "below").select(F.xxhash64("_of").alias("_source"), "below")
     keyed = docs.withColumn("_source", F.xxhash64(F.struct("source")))
     if table.limit(SENT_WHOLE + 1).count() <= SENT_WHOLE:
         keyed = keyed.join(F.broadcast(table), "_source")
     else:
         keyed = with_value(keyed, table, "_source", "doc_id").where("below IS NOT NULL")
-    uniform = F.pmod(F.xxhash64("doc_id", "source", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    uniform = F.pmod(F.xxhash64("doc_id", "source", "text", "_row", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     copies = keyed.withColumn("_u", uniform).withColumn("_k", F.size(F.filter("below", lambda p: p <= F.col("_u")))).where("_k > 0")
-    names = [f"`{c}`" for c in docs.columns]
-    mixed = copies.select(*names, F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
-    order = F.xxhash64("doc_id", "_copy", F.lit(seed + 1))
+    mixed = copies.select(*names, "_row", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
+    order = F.xxhash64("doc_id", "text", "_row", "_copy", F.lit(seed + 1))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mixed = mixed.withColumn("_order", order).repartition(n, "_order").sortWithinPartitions("_order")
     return mixed.select(*names, *([F.col("_copy").alias(copy_col)] if copy_col else []))
