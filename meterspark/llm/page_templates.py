@@ -23,6 +23,7 @@ closed ends with the page.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from functools import lru_cache
@@ -145,6 +146,10 @@ def site(url: str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def containers(pages: DataFrame) -> DataFrame:
     """``(site, path, times, chars, links, says)`` for every container path of every page of
     ``pages(site, page, html)``: how often it occurs, its text, the part in links, and a hash."""
@@ -158,12 +163,11 @@ def containers(pages: DataFrame) -> DataFrame:
                 texts[path].append(text)
             for path, times in page.seen.items():
                 text = " ".join(texts[path])
-                rows.append({"site": place, "page": number, "path": path, "times": times, "chars": len(text), "links": page.links[path], "says": text[:200] + text[-200:]})
-        types = [("site", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("times", pa.int32()), ("chars", pa.int64()), ("links", pa.int64()), ("says", pa.string())]
+                rows.append({"site": place, "page": number, "path": path, "times": times, "chars": len(text), "links": page.links[path], "says": _hash(text)})
+        types = [("site", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("times", pa.int32()), ("chars", pa.int64()), ("links", pa.int64()), ("says", pa.int64())]
         return pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
-    found = map_batches(pages.select("site", "page", "html"), read, "site string, page long, path string, times int, chars long, links long, says string")
-    return found.withColumn("says", F.xxhash64("says"))
+    return map_batches(pages.select("site", "page", "html"), read, "site string, page long, path string, times int, chars long, links long, says long")
 
 
 def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, min_size: int = 2) -> DataFrame:
