@@ -28,6 +28,7 @@ import re
 from collections import Counter, defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,19 +124,37 @@ def _is_main(path: str) -> bool:
 
 
 @lru_cache(10_000)
-def _is_aside(path: str) -> bool:
-    """Whether the names of the containers rule out main text.  A header counts unless it's an article's."""
-    inside = False
-    for tag, words in _parts(path):
-        inside |= tag in MAIN_TAGS
-        if tag in ASIDE_TAGS or (tag == "header" and not inside) or (tag not in MAIN_TAGS | {"body"} and words & ASIDE_WORDS):
-            return True
-    return False
+def _around(path: str) -> tuple[str, ...]:
+    """The paths of the containers around a text, from the outermost to its own."""
+    return tuple(accumulate(path.split("/")[1:], lambda outer, part: f"{outer}/{part}", initial=""))[1:]
+
+
+@lru_cache(10_000)
+def _named_aside(path: str) -> bool:
+    """Whether the name of the last container rules out main text.  A header counts unless it's an article's."""
+    tag, words = _parts(path)[-1]
+    return tag in ASIDE_TAGS or (tag == "header" and not _is_main(path)) or (tag not in MAIN_TAGS | {"body"} and bool(words & ASIDE_WORDS))
+
+
+def _beside(page: _Page) -> list[tuple[str, str]]:
+    """The blocks of ``page`` that no name rules out.  The names of containers around the page's first
+    article, or around most of its text if it has none, say nothing about what is in them."""
+    first = next((path for path in page.seen if _is_main(path)), None)
+    if first is not None:
+        wrappers = set(_around(first))
+    else:
+        held = Counter()
+        for path, text in page.blocks:
+            for outer in _around(path):
+                held[outer] += len(text)
+        most = sum(len(text) for _, text in page.blocks) / 2
+        wrappers = {path for path, chars in held.items() if chars > most and _parts(path)[-1][0] not in ASIDE_TAGS - {"form"}}
+    return [(path, text) for path, text in page.blocks if not any(_named_aside(outer) for outer in _around(path) if outer not in wrappers)]
 
 
 def main_text(html: str | None, dropped: frozenset[str] = frozenset()) -> str:
     """The text of the slots that remain; ``dropped`` are paths that the site's template rules out."""
-    blocks = [(path, text) for path, text in _Page(html or "").blocks if not _is_aside(path)]
+    blocks = _beside(_Page(html or ""))
     blocks = [(path, text) for path, text in blocks if _is_main(path)] or blocks
     # If nothing else has text, what is the same on all pages isn't template but a copied article or page.
     kept = [text for path, text in blocks if path not in dropped]
