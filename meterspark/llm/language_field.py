@@ -122,7 +122,10 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, switch: np.ndarray)
     transfer = np.broadcast_to(np.eye(k), (len(text), k, k)).copy()
     for t in range(min(STRETCH, int(sizes.max()))):
         some, here = at(t)
-        grown = (transfer[some] @ step) * here[:, None, :]
+        grown = transfer[some] @ step
+        if t == 0:
+            grown[rank[some] == 0] = np.eye(k)  # nothing comes before a text's first word
+        grown *= here[:, None, :]
         transfer[some] = grown / grown.sum(axis=(1, 2), keepdims=True)
     # Messages that enter each stretch from the left and from the right.
     left, right = np.full((len(text), k), 1.0 / k), np.full((len(text), k), 1.0 / k)
@@ -137,7 +140,10 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, switch: np.ndarray)
     so_far = np.empty((n, k))
     for t in range(min(STRETCH, int(sizes.max()))):
         some, here = at(t)
-        left[some] = _norm((left[some] @ step) * here)
+        ahead = left[some] @ step
+        if t == 0:
+            ahead[rank[some] == 0] = 1
+        left[some] = _norm(ahead * here)
         so_far[start[some] + t] = left[some]
     result = np.empty((n, k))
     for t in range(min(STRETCH, int(sizes.max())) - 1, -1, -1):
