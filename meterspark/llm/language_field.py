@@ -30,7 +30,7 @@ UNKNOWN = "und"
 #: Texts of each language to learn from, and the characters taken from each, at a place that a hash picks.
 PIECES, PIECE_CHARS = 400, 1000
 #: Training sequences, their words, and the least and most words between two switches.
-SEQUENCES, LENGTH, SHORTEST, LONGEST = 3000, 40, 3, 24
+SEQUENCES, LENGTH, SHORTEST, LONGEST = 2000, 32, 3, 24
 LEXICON_FROM = 5
 BUCKETS = 1 << 17
 #: Words of a text that are handled as one stretch.
@@ -193,7 +193,7 @@ class _Picked:
         self.data, self.start, self.end, self.code = words.data, words.start[at], words.end[at], words.code[at]
 
 
-def fit_field(texts: list[str], labels: list[str], rounds: int = 40, rate: float = 0.3, seed: int = 7) -> Field | None:
+def fit_field(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.3, seed: int = 7) -> Field | None:
     """The field that explains the languages of ``texts`` best; None without any words."""
     languages = sorted(set(labels))
     if not texts or not len((words := _words_of(texts)).code):
