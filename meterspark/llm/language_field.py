@@ -227,9 +227,15 @@ def fit_field(texts: list[str], labels: list[str], rounds: int = 30, rate: float
 
 def fitted_field(docs: DataFrame, lang: str = "lang", pieces: int = PIECES) -> Field | None:
     """The field learnt from ``docs`` with text and language: at most ``pieces`` texts of each language."""
+    readable = docs.where(F.col(lang).isNotNull() & F.col("text").rlike(r"\p{L}")).select(F.col(lang).alias("lang"), "text")
+    counts = {r["lang"]: r["count"] for r in readable.groupBy("lang").count().collect()}  # one row for each language
+    if not counts:
+        return None
+    # Tasks pass on about twice as many texts as are wanted, so that no task gets all texts of a language.
+    share = F.create_map(*[F.lit(x) for lang_n in counts.items() for x in (lang_n[0], min(1.0, (2 * pieces + 50) / lang_n[1]))])
+    thinned = readable.withColumn("draw", F.xxhash64("text", F.lit(1))).where(F.pmod("draw", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PIECE_CHARS, F.lit(0)) + 1) + 1
-    lines = docs.where(F.col(lang).isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lines = lines.select(F.col(lang).alias("lang"), F.xxhash64("text", F.lit(1)).alias("draw"), F.substring("text", place.cast("int"), F.lit(PIECE_CHARS)).alias("piece"))
+    lines = thinned.select("lang", "draw", F.substring("text", place.cast("int"), F.lit(PIECE_CHARS)).alias("piece"))
     drawn = lines.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece"))).where(F.col("n") <= pieces)
     rows = drawn.select("lang", "draw", "piece").collect()  # bounded by languages * pieces * PIECE_CHARS
     rows.sort()
