@@ -19,14 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterspark.columns import RAW_TIME_PATTERN
+from meterspark.columns import FEED_TIME_PATTERN, RAW_TIME_PATTERN
 from meterspark.functions.numeric import is_finite
 
+# Shapes end in \\z: in Java, $ also matches before a final line break.
+
 # Shape of the joined reading time text.
-READING_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+READING_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 # Shape of a plain decimal number.
-PLAIN_DECIMAL_SHAPE = r"^-?[0-9]+([.][0-9]+)?$"
+PLAIN_DECIMAL_SHAPE = r"^-?[0-9]+([.][0-9]+)?\z"
+
+# Shape of a feed timestamp.
+FEED_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z\z"
 
 
 def reading_time_text(date: Column | str = "Date", time: Column | str = "Time") -> Column:
@@ -40,6 +45,12 @@ def reading_time(date: Column | str = "Date", time: Column | str = "Time", patte
     return F.when(text.rlike(READING_TIME_SHAPE), F.try_to_timestamp(text, F.lit(pattern)))
 
 
+def feed_time(text: Column | str = "timestamp") -> Column:
+    """The time of a feed line, or NULL when the text is not a real ISO date and time with milliseconds and Z."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(FEED_TIME_SHAPE), F.try_to_timestamp(t, F.lit(FEED_TIME_PATTERN)))
+
+
 def measure_value(text: Column | str) -> Column:
     """The measure as a finite double, or NULL when the text is not a plain decimal."""
     t = F.col(text) if isinstance(text, str) else text

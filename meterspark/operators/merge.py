@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from meterspark.columns import MEASURES, P
 from meterspark.session import checkpoint_dir
+from meterspark.sources.tables import path_exists
 
 KEY = ("meter_id", "timestamp")
 TABLE_COLUMNS = ("meter_id", "timestamp", *MEASURES, "exported_at", "export_file")
@@ -44,18 +45,11 @@ def _month(ts: str = "timestamp"):
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def merge_into(spark: SparkSession, new_lines: DataFrame, table_path: str) -> None:
     """Merge valid, parsed lines into the table at ``table_path`` (made when absent)."""
     checkpoint_dir(spark)
     lines = new_lines.select(*TABLE_COLUMNS)
-    if _table_exists(spark, table_path):
+    if path_exists(spark, table_path):
         # The touched months form a short list: one entry per calendar month of data.
         months = [r[0] for r in lines.select(_month().alias("m")).distinct().collect()]
         if not months:
@@ -78,7 +72,7 @@ PROCESSED_SCHEMA = T.StructType([T.StructField("export_file", T.StringType()), T
 
 
 def processed_files(spark: SparkSession, log_path: str) -> DataFrame:
-    if _table_exists(spark, log_path):
+    if path_exists(spark, log_path):
         return spark.read.schema(PROCESSED_SCHEMA).parquet(log_path)
     return spark.createDataFrame([], PROCESSED_SCHEMA)
 

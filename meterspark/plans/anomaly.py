@@ -161,12 +161,12 @@ FROM c, t GROUP BY 1, 2
 """
 
 
-def threshold_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the threshold statistics as one JSON object and read them back."""
     from meterspark.session import work_dir
     from meterspark.sources.threshold_json import read_threshold, save_threshold
 
-    path = f"{work_dir(spark, 'threshold')}/thresholds"
+    path = f"{out or work_dir(spark, 'threshold')}/thresholds"
     save_threshold(A.zscore_threshold(history(spark, data_dir, [P])), path)
     return read_threshold(spark, path)
 
@@ -174,7 +174,7 @@ def threshold_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_ROUNDTRIP_SQL = ZSCORE_THRESHOLD_SQL
 
 
-def zscore_anomaly_job(spark: SparkSession, data_dir: str, k: float = 3.0, top: int = 20) -> DataFrame:
+def zscore_anomaly_job(spark: SparkSession, data_dir: str, k: float = 3.0, top: int = 20, out: str | None = None) -> DataFrame:
     """Threshold, anomaly count and rate; stores the threshold and the top anomalies.
 
     The statistics are computed once and stored as JSON; the rate and the top list
@@ -184,7 +184,7 @@ def zscore_anomaly_job(spark: SparkSession, data_dir: str, k: float = 3.0, top:
     from meterspark.sources.sinks import write_parquet
     from meterspark.sources.threshold_json import read_threshold, save_threshold
 
-    out = work_dir(spark, "zscore_anomaly_job")
+    out = out or work_dir(spark, "zscore_anomaly_job")
     df = history(spark, data_dir, ["reading_id", "timestamp", P])
     save_threshold(A.zscore_threshold(df, k=k), f"{out}/thresholds")
     stored = read_threshold(spark, f"{out}/thresholds").take(1)[0]

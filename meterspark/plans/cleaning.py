@@ -80,10 +80,10 @@ FROM p
 """
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Invalid raw lines with the reason they failed; all raw fields kept in a table."""
     raw = raw_lines(spark, data_dir)
-    out = work_dir(spark, "quarantine")
+    out = out or work_dir(spark, "quarantine")
     write_parquet(C.quarantine(raw, keep=RAW_COLUMNS), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select("meter_id", "export_file", "Date", "Time", "reason")
 
@@ -141,9 +141,9 @@ def clean_and_write(spark: SparkSession, raw: DataFrame, out: str, max_kw: float
     return {"cleaned": f"{out}/cleaned", "avg_hour": f"{out}/avg_hour", "avg_day": f"{out}/avg_day", "audit": audit}
 
 
-def clean_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_raw_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Raw exports to the cleaned, calendar-enriched table, plus hour and day profiles."""
-    out = work_dir(spark, "clean_raw_readings")
+    out = out or work_dir(spark, "clean_raw_readings")
     result = clean_and_write(spark, raw_lines(spark, data_dir), out)
     logger.info(f"clean_raw_readings: {result['audit']}")
     return spark.read.parquet(result["cleaned"])
@@ -152,9 +152,9 @@ def clean_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_RAW_READINGS_SQL = f"WITH p AS ({PARSED_SQL}) SELECT {CLEAN_SELECT_SQL} FROM p WHERE {VALID_SQL}"
 
 
-def build_ml_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_ml_ready(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The model-ready table: cleaned readings under the column names the models read."""
-    out = work_dir(spark, "build_ml_ready")
+    out = out or work_dir(spark, "build_ml_ready")
     write_parquet(C.to_ml_ready(cleaned_lines(spark, data_dir)), f"{out}/ml_ready")
     return spark.read.parquet(f"{out}/ml_ready").select(*ML_READY_COLUMNS)
 

@@ -32,12 +32,12 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def chunk_export_job(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
+def chunk_export_job(spark: SparkSession, data_dir: str, size: int = 5000, out: str | None = None) -> DataFrame:
     """Export all of history as numbered, time-ordered CSV chunks; one summary row per chunk.
 
     The summary is computed from the written files, so it describes what was exported.
     """
-    path = f"{work_dir(spark, 'chunk_export')}/chunks"
+    path = f"{out or work_dir(spark, 'chunk_export')}/chunks"
     export_chunks(spark, history(spark, data_dir), path, size)
     return K.chunk_summary(read_chunks(spark, path)).select("chunk", "n_rows", "first_ts", "last_ts")
 

@@ -57,9 +57,9 @@ HAVING count(DISTINCT ({', '.join(MEASURES)})) > 1
 _RESULT_COLUMNS = ("meter_id", "timestamp", *MEASURES, "exported_at")
 
 
-def upsert_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_corrected_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge all raw exports into a cleaned table keyed by meter and time; latest export wins."""
-    table = f"{work_dir(spark, 'upsert')}/readings"
+    table = f"{out or work_dir(spark, 'upsert')}/readings"
     M.merge_into(spark, _valid_lines(spark, data_dir), table)
     return M.read_merged(spark, table).select(*_RESULT_COLUMNS)
 
@@ -99,14 +99,14 @@ def incremental_clean_restart(spark: SparkSession, data_dir: str, cut: str | Non
 INCREMENTAL_CLEAN_RESTART_SQL = UPSERT_CORRECTED_READINGS_SQL
 
 
-def exploration_report(spark: SparkSession, data_dir: str, max_kw: float = MAX_KW) -> DataFrame:
+def exploration_report(spark: SparkSession, data_dir: str, max_kw: float = MAX_KW, out: str | None = None) -> DataFrame:
     """Capped cleaning, weekday load profile, and the exploration side outputs.
 
     Side outputs under a fresh folder: the capped cleaned table, hour and day profiles,
     a 1% Bernoulli sample (seed 42) of the four plotted measures, its correlation
     matrix as headered CSV, a 50-bin power histogram and the voltage/power pairs.
     """
-    out = work_dir(spark, "exploration")
+    out = out or work_dir(spark, "exploration")
     result = clean_and_write(spark, raw_lines(spark, data_dir), out, max_kw=max_kw)
     logger.info(f"exploration_report: {result['audit']}")
     capped = spark.read.parquet(result["cleaned"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from meterspark.functions.numeric import is_number_present
 from meterspark.operators import anomaly as A
 from meterspark.operators import models as ML
 from meterspark.operators.cleaning import drop_finite_incomplete
+from meterspark.operators.incidents import MAX_GAP, incidents
 from meterspark.plans._common import history
 from meterspark.session import work_dir
 
@@ -53,13 +56,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_linear(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Coefficients of the least-squares fit (with intercept) on the training rows.
 
     The model is saved together with its feature assembly.
     """
     model = linear_model(spark, data_dir)
-    ML.save_model(model, f"{work_dir(spark, 'fit_linear')}/linear_model")
+    ML.save_model(model, f"{out or work_dir(spark, 'fit_linear')}/linear_model")
     return ML.coefficients(spark, model)
 
 
@@ -92,9 +95,9 @@ def fine_forest(train: DataFrame) -> PipelineModel:
     return ML.fit_forest(train, bins=256, features_per_split="all")
 
 
-def forecasting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecasting_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit both models on the training rows, evaluate on the test rows, save both."""
-    out = work_dir(spark, "forecasting")
+    out = out or work_dir(spark, "forecasting")
     train, test = train_rows(spark, data_dir), held_out_rows(spark, data_dir)
     sizes = {r["split"]: r["n"] for r in model_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     logger.info(f"forecasting_job: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
@@ -106,10 +109,10 @@ def forecasting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return results[0].unionByName(results[1])
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the linear model, load it back, and score the test rows with both copies."""
     model = linear_model(spark, data_dir)
-    path = f"{work_dir(spark, 'model_roundtrip')}/linear_model"
+    path = f"{out or work_dir(spark, 'model_roundtrip')}/linear_model"
     ML.save_model(model, path)
     reloaded = ML.load_model(path)
     test = held_out_rows(spark, data_dir)
@@ -134,25 +137,36 @@ def forecast_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.error_by(scored, ["hour"])
 
 
+def flagged_readings(spark: SparkSession, data_dir: str, max_error: float = MAX_ERROR_KW) -> DataFrame:
+    """Stored readings with all features, their ``prediction``, its ``error`` and the two alert flags."""
+    hist = history(spark, data_dir, ["reading_id", "meter_id", "timestamp", P, *FEATURES])
+    threshold = A.threshold_value(hist)
+    scored = ML.predict(linear_model(spark, data_dir), drop_finite_incomplete(hist, FEATURES))
+    error = F.abs(F.col(P) - F.col("prediction"))
+    flags = {"anom_thr": over_limit(F.col(P), threshold).cast("int"), "anom_err": over_limit(error, F.lit(float(max_error))).cast("int")}
+    return scored.withColumns({"error": error, **flags})
+
+
 def batch_alerts(spark: SparkSession, data_dir: str, max_error: float = MAX_ERROR_KW) -> DataFrame:
     """The stream's two alert rules applied to stored history in one batch run."""
-    hist = history(spark, data_dir, ["reading_id", "timestamp", P, *FEATURES])
-    threshold = A.threshold_value(hist)
-    model = linear_model(spark, data_dir)
-    scored = ML.predict(model, drop_finite_incomplete(hist, FEATURES))
     present = is_number_present(P)
-    err = F.abs(F.col(P) - F.col("prediction"))
-    return scored.select(
+    return flagged_readings(spark, data_dir, max_error).select(
         "reading_id",
         "timestamp",
         F.when(present, F.round(P, 3)).alias("real"),
         F.round("prediction", 3).alias("pred"),
-        F.when(present, F.round(err, 3)).alias("error"),
-        over_limit(F.col(P), threshold).cast("int").alias("anom_thr"),
-        over_limit(err, F.lit(float(max_error))).cast("int").alias("anom_err"),
+        F.when(present, F.round("error", 3)).alias("error"),
+        "anom_thr",
+        "anom_err",
     )
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, max_gap: dt.timedelta = MAX_GAP) -> DataFrame:
+    """Each meter's alerts as incidents, so that one long overload is reported once."""
+    flagged = flagged_readings(spark, data_dir).where("anom_thr = 1 OR anom_err = 1")
+    return incidents(flagged, max_gap)
+
+
 # Reference SQL.  DuckDB has no multiple regression, so the least-squares fit is
 # stated directly: the centred normal equations cov(X) b = cov(X, y) are built with
 # covar_pop and solved by Gauss-Jordan elimination, one CTE per pivot; the intercept
@@ -162,15 +176,16 @@ _COMPLETE_SQL = " AND ".join(f"coalesce(isfinite(CAST({c} AS DOUBLE)), false)" f
 _TRAIN_SQL = "((('0x' || substr(md5('42:' || CAST(reading_id AS VARCHAR)), 1, 8))::BIGINT) % 100) < 80"
 
 
-def linear_fit_ctes() -> str:
-    k = len(FEATURES)
-    cols = list(FEATURES) + ["y"]
+def least_squares_ctes(rows: str, features: Sequence[str], fit: str = "fit") -> str:
+    """CTEs that end in ``fit``: the least-squares fit of ``y`` on ``features`` over the query ``rows``."""
+    k = len(features)
+    cols = [*features, "y"]
     parts = [
-        f"d AS (SELECT {', '.join(FEATURES)}, Global_active_power AS y FROM power_history WHERE {_COMPLETE_SQL} AND {_TRAIN_SQL})",
-        "mu AS (SELECT " + ", ".join(f"avg({c}) AS m{i}" for i, c in enumerate(cols)) + " FROM d)",
-        "g0 AS (SELECT "
+        f"{fit}_d AS ({rows})",
+        f"{fit}_mu AS (SELECT " + ", ".join(f"avg({c}) AS m{i}" for i, c in enumerate(cols)) + f" FROM {fit}_d)",
+        f"{fit}_g0 AS (SELECT "
         + ", ".join(f"covar_pop({cols[i]}, {cols[j]}) AS a{i}_{j}" for i in range(k) for j in range(k + 1))
-        + " FROM d)",
+        + f" FROM {fit}_d)",
     ]
     for p in range(k):
         exprs = []
@@ -180,11 +195,18 @@ def linear_fit_ctes() -> str:
                     exprs.append(f"a{p}_{j} / a{p}_{p} AS a{i}_{j}")
                 else:
                     exprs.append(f"a{i}_{j} - a{i}_{p} * a{p}_{j} / a{p}_{p} AS a{i}_{j}")
-        parts.append(f"g{p + 1} AS (SELECT {', '.join(exprs)} FROM g{p})")
+        parts.append(f"{fit}_g{p + 1} AS (SELECT {', '.join(exprs)} FROM {fit}_g{p})")
     beta = ", ".join(f"a{i}_{k} AS b{i}" for i in range(k))
-    intercept = "m10 - (" + " + ".join(f"a{i}_{k} * m{i}" for i in range(k)) + ")"
-    parts.append(f"fit AS (SELECT {intercept} AS b_intercept, {beta} FROM g{k}, mu)")
-    return "WITH " + ",\n".join(parts)
+    intercept = f"m{k} - (" + " + ".join(f"a{i}_{k} * m{i}" for i in range(k)) + ")"
+    parts.append(f"{fit} AS (SELECT {intercept} AS b_intercept, {beta} FROM {fit}_g{k}, {fit}_mu)")
+    return ",\n".join(parts)
+
+
+TRAIN_ROWS_SQL = f"SELECT {', '.join(FEATURES)}, Global_active_power AS y FROM power_history WHERE {_COMPLETE_SQL} AND {_TRAIN_SQL}"
+
+
+def linear_fit_ctes() -> str:
+    return "WITH " + least_squares_ctes(TRAIN_ROWS_SQL, FEATURES)
 
 
 PREDICTION_SQL = "b_intercept + " + " + ".join(f"b{i} * {c}" for i, c in enumerate(FEATURES))
@@ -243,6 +265,19 @@ TRAIN_TEST_SPLIT_SQL = (
     f"SELECT reading_id, CASE WHEN {_TRAIN_SQL} THEN 'train' ELSE 'test' END AS split FROM power_history WHERE {_COMPLETE_SQL}"
 )
 
+ALERT_INCIDENTS_SQL = (
+    linear_fit_ctes()
+    + ",\nthr AS (SELECT avg(Global_active_power) + 3 * stddev_samp(Global_active_power) AS t FROM power_history "
+    "WHERE Global_active_power IS NOT NULL AND NOT isnan(Global_active_power)),\n"
+    f"a AS (SELECT meter_id, timestamp, Global_active_power AS p FROM power_history, fit, thr WHERE {_FEATURES_FINITE_SQL} "
+    f"AND NOT isnan(Global_active_power) AND (Global_active_power > t OR abs(Global_active_power - ({PREDICTION_SQL})) > 1.5)),\n"
+    "s AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER m <= INTERVAL 15 MINUTE THEN 0 ELSE 1 END AS opens "
+    "FROM a WINDOW m AS (PARTITION BY meter_id ORDER BY timestamp)),\n"
+    "r AS (SELECT *, sum(opens) OVER (PARTITION BY meter_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS run FROM s)\n"
+    "SELECT meter_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS n_alerts, max(p) AS peak_power, "
+    "arg_min(timestamp, (-p, timestamp)) AS peak_ts FROM r GROUP BY meter_id, run"
+)
+
 ASSEMBLE_FEATURES_SQL = (
     f"SELECT reading_id, [{', '.join(f'CAST({c} AS DOUBLE)' for c in FEATURES)}] AS features, Global_active_power AS label "
     f"FROM power_history WHERE {_COMPLETE_SQL}"

@@ -46,6 +46,8 @@ EDGE_LINES = [
     ("8/1/2024", "8:06:00", "1e3", "0.050", "241.00", "1.8", "0", "0", "0"),
     ("8/1/2024", "108:06:00", "1.0", "0.050", "241.00", "1.8", "0", "0", "0"),
     ("2024-03-05", "8:07:00", "1.0", "0.050", "241.00", "1.8", "0", "0", "0"),
+    ("8/1/2024", "8:08:00", "1.5\n", "0.050", "241.00", "1.8", "0", "0", "0"),
+    ("8/1/2024", "8:09:00\n", "1.5", "0.050", "241.00", "1.8", "0", "0", "0"),
 ]
 
 
@@ -85,8 +87,10 @@ def test_quarantine_partitions_the_input(edge_raw):
     assert reasons["ex_11.txt"] == "bad_number"
     assert reasons["ex_12.txt"] == "bad_timestamp"
     assert reasons["ex_13.txt"] == "bad_timestamp"
+    assert reasons["ex_14.txt"] == "bad_number"
+    assert reasons["ex_15.txt"] == "bad_timestamp"
 
 
 def test_row_audit_counts(edge_raw):
     row = C.row_audit(edge_raw).collect()[0]
-    assert (row["n_raw"], row["n_cols"], row["n_clean"], row["n_dropped"]) == (14, 12, 3, 11)
+    assert (row["n_raw"], row["n_cols"], row["n_clean"], row["n_dropped"]) == (16, 12, 3, 13)
