@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.columns import MEASURES, ML_READY_COLUMNS, P, RAW_COLUMNS
+from meterspark.columns import MEASURES, ML_READY_COLUMNS, P, RAW_COLUMNS, RAW_TEXT_COLUMNS
 from meterspark.operators import cleaning as C
 from meterspark.functions.numeric import is_number_present
 from meterspark.plans._common import raw_lines
-from meterspark.session import work_dir
+from meterspark.session import use_utc, work_dir
+from meterspark.sources.raw_csv import read_raw_csv
 from meterspark.sources.sinks import write_parquet
 
 logger = logging.getLogger("meterspark")
@@ -165,13 +167,11 @@ SELECT meter_id, timestamp, {', '.join(MEASURES)}, hour, weekday AS dayofweek, m
 """
 
 
-def clean_raw_files(spark: SparkSession, raw_path: str, out: str, max_kw: float | None = None) -> dict:
-    """Clean raw semicolon export files (folders ``meter_id=<id>``) into ``out``.
+def clean_raw_files(spark: SparkSession, raw_path: str, out: str, max_kw: float | None = None, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> dict:
+    """Clean raw semicolon export files into ``out``, as :func:`clean_raw_readings` does with the table.
 
-    The same cleaning as :func:`clean_raw_readings`, for exports that arrive as text.
+    The meter is a column of the files, if named in ``columns``, or part of their path (``meter_id=<id>``).
     """
-    from meterspark.session import use_utc
-    from meterspark.sources.raw_csv import read_raw_csv
-
     use_utc(spark)
-    return clean_and_write(spark, read_raw_csv(spark, raw_path), out, max_kw=max_kw)
+    raw = read_raw_csv(spark, raw_path, columns=columns)
+    return clean_and_write(spark, raw.withColumn("meter_id", F.col("meter_id").try_cast("long")), out, max_kw=max_kw)

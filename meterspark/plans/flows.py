@@ -36,8 +36,8 @@ class Artefacts:
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """A stable row key for the split: a hash of meter and reading time."""
-    return df.withColumn("reading_id", F.xxhash64("meter_id", "timestamp"))
+    """A key for the split that rows without an id have too: their meter and reading time."""
+    return df.withColumn("reading_id", F.concat_ws(":", "meter_id", F.unix_seconds("timestamp")))
 
 
 def prepare_scoring(spark: SparkSession, raw: DataFrame, out: str, fit_forest: bool = True) -> Artefacts:
