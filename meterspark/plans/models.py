@@ -19,6 +19,7 @@ from meterspark.operators.cleaning import drop_finite_incomplete
 from meterspark.operators.incidents import MAX_GAP, incidents
 from meterspark.plans._common import history
 from meterspark.session import work_dir
+from meterspark.sources.sinks import write_parquet
 
 logger = logging.getLogger("meterspark")
 
@@ -98,8 +99,12 @@ def fine_forest(train: DataFrame) -> PipelineModel:
 def forecasting_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit both models on the training rows, evaluate on the test rows, save both."""
     out = out or work_dir(spark, "forecasting")
-    train, test = train_rows(spark, data_dir), held_out_rows(spark, data_dir)
-    sizes = {r["split"]: r["n"] for r in model_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Both fits and tests read the split rows many times, and a table may be stored in fewer pieces than there are cores.
+    pieces = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    write_parquet(model_rows(spark, data_dir).select("split", P, *FEATURES).repartition(pieces), f"{out}/model_rows")
+    rows = spark.read.parquet(f"{out}/model_rows")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    sizes = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     logger.info(f"forecasting_job: train={sizes.get('train', 0)} test={sizes.get('test', 0)}")
     results = []
     for name, fit in (("linear", ML.fit_linear), ("random_forest", fine_forest)):
