@@ -1,23 +1,23 @@
 """Drop lines that nearly repeat an earlier line of the corpus, by a join of deletion neighbourhoods.
 
-Lines are compared as words, without regard to case and spacing.  Two lines are near copies if at
-most one word was added, dropped or replaced.  All variants of a line with one word left out are
-hashed, together with the place of the gap.  Two lines with the same variant and the same gap differ
-in just that word; a line that equals a variant of another lacks just that word.  So equal keys
-prove the edit distance, and the earliest line of each key is all that a line must be compared with:
-groups are aggregated, never paired.
-
-Only lines that may have a partner emit variants: one edit leaves the first or the last half of a
-line as it was, so a line whose halves occur nowhere else has none.  Equal lines are folded before
-any of this.  A hash of a variant is the exclusive or of its words' hashes at their places, which
-running totals give for all variants at once.
-
-A line goes if an earlier one (by document, then by place in it) is a near copy, whether or not that
-one stays.  Lines of fewer than ``min_words`` words only count as copies if they are equal, since one
-edit changes much of them.  Lines without a word always stay.
+Lines are compared without regard to case and spacing.  Two lines are near copies if one edit turns one
+into the other: a character added, dropped or replaced.  All variants of a line with one character left
+out are hashed, together with the place of the gap.  Lines with the same variant and gap differ in just
+that character; a line that equals a variant of another lacks just that character.  So each line needs
+comparing with the earliest of its keys only: groups are aggregated, never paired.  The edit distance
+of what this finds is verified on the texts.
+
+One edit leaves the first or the last half of a line as it was.  So only lines that share a half with
+another line emit variants, and only those of the half that may differ.  Texts are not stored on the way:
+those few lines are read again.  A hash of a variant is the exclusive or of its characters' hashes at
+their places, which running totals give for all variants at once.
+
+A line goes if an earlier one is a copy or near copy, whether or not that one stays.  The order is that
+of the document's id, then of the lines in it.  Lines without a word always stay.
 
 Edge cases: a NULL text stays NULL; an empty one stays empty.  NULL ids come last.  Repeated rows are
-copies of each other, of which the later loses its lines.  Other columns are kept as they are.
+copies of each other, of which the later loses its lines.  Other columns are kept as they are.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,17 +25,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.llm.joins import staged, with_value
+from meterspark.llm.joins import remove_steps, rows_by_number, staged, with_value
 from meterspark.sources.tables import read_table
 
 SPACES = " \t\x0b\f\r"
 _BLOCK = 256
 
 
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
-
-
 def running_xor(df: DataFrame, values: str, to: str) -> DataFrame:
     """Add ``to``: the exclusive or of the first 0, 1, ..., n of ``values``.
 
@@ -53,84 +49,110 @@ def running_xor(df: DataFrame, values: str, to: str) -> DataFrame:
     return df.withColumn(to, F.concat(zero, F.flatten(inner))).drop("_blocks", "_bases")
 
 
-def split_lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Every line with a word of ``rows(row, text)``: ``row``, ``number`` in the text, ``place`` in the
-    corpus, ``words`` with one space between, ``line``, their hash, and ``halves``, hashes of its ends."""
-    lines = rows.select("row", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "raw"))
-    lines = lines.select("row", "number", F.btrim(F.regexp_replace("raw", f"[{SPACES}]+", " ")).alias("words")).where("words <> ''")
-    n = F.length("words") - F.length(F.translate("words", " ", "")) + 1
-    lines = lines.withColumn("n", n.cast("int"))
+def split_lines(rows: DataFrame) -> DataFrame:
+    """The lines of ``rows(row, id, text)``: number in the text, ``words`` as compared, and ``line``, their
+    hash; both are NULL for lines without a word, and so is all but the row for a NULL text."""
+    lines = rows.select("row", "id", F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("number", "raw"))
+    words = F.nullif(F.btrim(F.regexp_replace("raw", f"[{SPACES}]+", " ")), F.lit(""))
+    return lines.select("row", "id", "number", words.alias("words")).withColumn("line", F.when(F.col("words").isNotNull(), F.xxhash64("words")))
 
-    def end(words: int, side: int) -> Column:
-        return F.xxhash64(F.lit(side), F.call_function("substring_index", F.col("words"), F.lit(" "), side * F.floor((F.col("n") - words) / 2).cast("int")))
 
-    # Partners differ by one word in length at most, so a line is halved as it is and one shorter.
-    halves = F.array_distinct(F.array(end(0, 1), end(1, 1), end(0, -1), end(1, -1)))
-    return lines.select("row", "number", F.monotonically_increasing_id().alias("place"), F.xxhash64("words").alias("line"), "words", F.when(F.col("n") >= min_words, halves).alias("halves"))
+def _halves() -> Column:
+    """Hashes of both ends of a line, odd for the first half and even for the last.
 
+    Near copies differ by one character in length at most, so a line is halved as it is and one shorter.
+    """
+    n = F.length("words")
 
-def first_near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``(line, near)`` for lines with a near copy: the place of the earliest, at most their own.
+    def half(shorter: int, first: bool) -> Column:
+        size = F.floor(F.greatest(n - shorter, F.lit(0)) / 2).cast("int")
+        code = F.xxhash64(F.left("words", size) if first else F.right("words", size))
+        return code.bitwiseOR(F.lit(1)) if first else code.bitwiseAND(F.lit(-2))
+
+    return F.array_distinct(F.array(*[half(shorter, first) for shorter in (0, 1) for first in (True, False)]))
 
-    ``lines`` are those of :func:`split_lines`; ``firsts`` has the first ``place`` of each ``line``.
-    """
-    keys = lines.select("line", F.explode("halves").alias("half"))
-    shared = keys.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half", F.lit(True).alias("shared"))
-    able = with_value(keys, shared, "half", "line").where("shared").select("line").distinct().join(firsts, "line").select("place")
-
-    words = F.split("words", " ")
-    # The hash of each word at its place, and at one place further to the left.
-    able = lines.join(able, "place", "left_semi").select(
-        "line", "place", F.transform(words, lambda w, i: F.xxhash64(w, i)).alias("here"), F.transform(words, lambda w, i: F.xxhash64(w, i - 1)).alias("left")
-    )
-    able = running_xor(running_xor(able, "here", "before"), "left", "after")
 
-    def variant(i: Column) -> Column:  # without word i, counted from 0
+def _variants(able: DataFrame) -> DataFrame:
+    """``able(line, first, words, head, tail)`` as ``(line, first, gap, variant)``: each line itself, with gap
+    -1, and without one character, where its head or tail is shared with another line."""
+    chars = F.split("words", "")
+    # The hash of each character at its place, and at one place further to the left.
+    here, left = F.transform(chars, lambda c, i: F.xxhash64(c, i)), F.transform(chars, lambda c, i: F.xxhash64(c, i - 1))
+    hashed = able.select("line", "first", "head", "tail", here.alias("here"), left.alias("left"))
+    hashed = running_xor(running_xor(hashed, "here", "before"), "left", "after")
+    n = F.size("here")
+    middle = F.floor((n - 1) / 2).cast("int")
+    from_, to = F.when(F.col("tail"), 0).otherwise(middle), F.when(F.col("head"), n - 1).otherwise(F.least(n - 1, n - middle))
+
+    def variant(i: Column) -> Column:
         behind = F.element_at("after", -1).bitwiseXOR(F.get("after", i + 1))
         return F.struct(i.alias("gap"), F.get("before", i).bitwiseXOR(behind).alias("variant"))
 
     itself = F.struct(F.lit(-1).alias("gap"), F.element_at("before", -1).alias("variant"))
-    variants = F.concat(F.array(itself), F.transform(F.sequence(F.lit(0), F.size("here") - 1), variant))
-    variants = staged(able.select("line", "place", F.explode(variants).alias("v")).select("line", "place", "v.*"), "line-variants")
+    return hashed.select("line", "first", F.inline(F.concat(F.array(itself), F.transform(F.sequence(from_, to), variant))))
+
+
+def first_near_copies(rows: DataFrame, lines: DataFrame, firsts: DataFrame, made: list[str]) -> DataFrame:
+    """``(line, near)`` for lines that have an earlier near copy: the place of the earliest.
+
+    ``lines`` has the hashes of each line of ``rows`` and its halves; ``firsts`` the first place of each.
+    """
+    keys = lines.where("line IS NOT NULL").select("line", F.explode("halves").alias("half"))
+    shared = keys.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half")
+    found = rows_by_number(keys, staged(shared, "line-halves", made), "half", "left_semi")
+    sides = found.groupBy("line").agg(F.bool_or(F.col("half") % 2 != 0).alias("head"), F.bool_or(F.col("half") % 2 == 0).alias("tail"))
+    sides = staged(sides, "line-sides", made)
+    texts = rows_by_number(split_lines(rows).select("line", "words").where("line IS NOT NULL"), sides.select("line"), "line", "left_semi")
+    able = staged(texts.dropDuplicates(["line"]).join(sides, "line").join(firsts.select("line", "first"), "line"), "able-lines", made)
+    variants = staged(_variants(able), "line-variants", made)
 
     # By variant: the first line with each gap, the first with any, and the line without one.
-    gaps = variants.groupBy("variant", "gap").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    earliest = F.struct("first", "line")
+    gaps = variants.groupBy("variant", "gap").agg(F.min(earliest).alias("first"), F.min("line").alias("low"), F.max("line").alias("high"))
     groups = gaps.groupBy("variant").agg(
-        F.min("first").alias("any"), F.max("last").alias("last"), F.min(F.when(F.col("gap") == -1, F.col("first"))).alias("itself"), F.collect_list(F.struct("gap", "first")).alias("gaps")
+        F.min("first").alias("any"), F.min("low").alias("low"), F.max("high").alias("high"), F.min(F.when(F.col("gap") == -1, F.col("first"))).alias("itself"), F.collect_list(F.struct("gap", "first")).alias("gaps")
     )
-    groups = groups.where("any < last").select("variant", "any", "itself", F.map_from_entries("gaps").alias("gaps"))
-    found = with_value(variants, groups, "variant", "place").where("any IS NOT NULL")
+    groups = groups.where("low < high").select("variant", "any", "itself", F.map_from_entries("gaps").alias("gaps"))
+    met = with_value(variants, groups, "variant", "line").where("any IS NOT NULL")
     near = F.when(F.col("gap") == -1, F.col("any")).otherwise(F.least(F.element_at("gaps", F.col("gap")), F.col("itself")))
-    return found.groupBy("line").agg(F.min(near).alias("near"))
-
-
-def repeated_lines(rows: DataFrame, min_words: int = 5) -> DataFrame:
-    """``(row, dropped)`` for every row of ``rows(row, text)`` with lines that have an earlier near
-    copy: their numbers, from 0 and in order."""
-    lines = staged(split_lines(rows, min_words), "lines")
-    firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
-    near = first_near_copies(lines, firsts)
+    pairs = met.groupBy("line", "first").agg(F.min(near).alias("near")).where("near.first < first")
+    pairs = pairs.select("line", F.col("near.first").alias("near"), F.col("near.line").alias("other"))
+    texts = able.select("line", "words")
+    both = pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("words").alias("earlier")), "other")
+    return both.where(F.levenshtein("words", "earlier", 1) >= 0).select("line", "near")
+
+
+def repeated_lines(rows: DataFrame) -> DataFrame:
+    """For every row of ``rows(row, id, text)``: ``row``, ``id``, ``n_lines``, and ``dropped``, the numbers
+    (from 0, in order) of its lines that have an earlier copy or near copy."""
+    made: list[str] = []
+    found = split_lines(rows)
+    lines = staged(found.select("row", "id", "number", "line", F.when(F.col("line").isNotNull(), _halves()).alias("halves")), "lines")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "number")
+    firsts = lines.where("line IS NOT NULL").groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    near = first_near_copies(rows, lines, firsts, made)
     # Only lines that repeat, or are near to an earlier one, can go.
-    counts = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(near, "line", "left")
-    first = F.least("first", "near")
-    going = counts.where((F.col("n") > 1) | (F.col("near") < F.col("first"))).select("line", first.alias("first"))
-    repeats = with_value(lines.select("row", "number", "place", "line"), going, "line", "place").where("first < place")
-    return repeats.groupBy("row").agg(F.array_sort(F.collect_list("number")).alias("dropped"))
+    going = firsts.join(near, "line", "left").where("n > 1 OR near IS NOT NULL").select("line", F.least("first", "near").alias("first"))
+    going = staged(going, "going-lines")
+    remove_steps(rows.sparkSession, made)
+    repeats = with_value(lines.where("line IS NOT NULL").select("row", "line", "number", place.alias("place")), going, "line", "place").where("first < place")
+    dropped = repeats.groupBy("row").agg(F.array_sort(F.collect_list("number")).alias("dropped"))
+    sizes = lines.groupBy("row", "id").agg(F.count("number").alias("n_lines"))
+    return sizes.join(dropped, "row", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
 
 
-def drop_repeated_lines(docs: DataFrame, text_col: str = "text", min_words: int = 5) -> DataFrame:
-    """``docs`` without the lines that have an earlier near copy; columns as in ``docs``."""
+def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the lines that have an earlier copy or near copy; columns as in ``docs``."""
     numbered = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
     text = F.col(f"doc.`{text_col}`")
-    dropped = repeated_lines(numbered.select("row", text.alias("text")), min_words)
+    dropped = repeated_lines(numbered.select("row", F.col(f"doc.`{id_col}`").alias("id"), text.alias("text"))).where(F.size("dropped") > 0)
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("dropped", i))
     cleaned = F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return numbered.join(dropped, "row", "left").select(*[(cleaned if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    return numbered.join(dropped.select("row", "dropped"), "row", "left").select(*[(cleaned if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its lines, and the numbers of those that nearly repeat an earlier line."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).withColumn("row", F.monotonically_increasing_id())
-    sizes = staged(docs.select("row", "doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")), "line-counts")
-    found = sizes.join(repeated_lines(docs), "row", "left")
-    return found.select("doc_id", "n_lines", F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped_lines"))
+    """Per document: its lines, and the numbers of those that copy or nearly copy an earlier line."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = repeated_lines(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id"), "text"))
+    return found.select(F.col("id").alias("doc_id"), F.col("n_lines").cast("int").alias("n_lines"), F.size("dropped").alias("n_dropped"), F.col("dropped").alias("dropped_lines"))
