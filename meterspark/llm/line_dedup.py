@@ -7,10 +7,11 @@ that character; a line that equals a variant of another lacks just that characte
 comparing with the earliest of its keys only: groups are aggregated, never paired.  The edit distance
 of what this finds is verified on the texts.
 
-One edit leaves the first or the last half of a line as it was.  So only lines that share a half with
-another line emit variants, and only those of the half that may differ.  Texts are not stored on the way:
-those few lines are read again.  A hash of a variant is the exclusive or of its characters' hashes at
-their places, which running totals give for all variants at once.
+Few lines need to emit variants.  One edit leaves the first or the last half of a line as it was, and all
+but one eighth of it.  So a line without a half that another line has drops out, then one without seven
+eighths in common with another, and the rest emit only the variants of the eighths that may differ.  A
+hash of a variant is the exclusive or of its characters' hashes at their places, which running totals
+give for all variants at once.
 
 A line goes if an earlier one is a copy or near copy, whether or not that one stays.  The order is that
 of the document's id, then of the lines in it.  Lines without a word always stay.
@@ -29,7 +30,8 @@ from meterspark.llm.joins import remove_steps, rows_by_number, staged, with_valu
 from meterspark.sources.tables import read_table
 
 SPACES = " \t\x0b\f\r"
-_BLOCK = 256
+_BLOCK = 64
+SEGMENTS = 8
 
 
 def running_xor(df: DataFrame, values: str, to: str) -> DataFrame:
@@ -53,7 +55,8 @@ def split_lines(rows: DataFrame) -> DataFrame:
     """The lines of ``rows(row, id, text)``: number in the text, ``words`` as compared, and ``line``, their
     hash; both are NULL for lines without a word, and so is all but the row for a NULL text."""
     lines = rows.select("row", "id", F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("number", "raw"))
-    words = F.nullif(F.btrim(F.regexp_replace("raw", f"[{SPACES}]+", " ")), F.lit(""))
+    spaced = F.translate("raw", SPACES, " " * len(SPACES))
+    words = F.nullif(F.btrim(F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " +", " ")).otherwise(spaced)), F.lit(""))
     return lines.select("row", "id", "number", words.alias("words")).withColumn("line", F.when(F.col("words").isNotNull(), F.xxhash64("words")))
 
 
@@ -72,17 +75,27 @@ def _halves() -> Column:
     return F.array_distinct(F.array(*[half(shorter, first) for shorter in (0, 1) for first in (True, False)]))
 
 
+def _segments() -> Column:
+    """For each eighth of a line, a hash of the rest and the range of gaps in it; again for one character less."""
+    found = []
+    for shorter in (0, 1):
+        size = F.greatest(F.length("words") - shorter, F.lit(0))
+        for i in range(SEGMENTS):
+            start, end = (F.floor(size * k / SEGMENTS).cast("int") for k in (i, i + 1))
+            rest = F.xxhash64(size, F.lit(i), F.left("words", start), F.right("words", size - end))
+            found.append(F.struct(rest.alias("rest"), start.alias("start"), end.alias("end")))
+    return F.array(*found)
+
+
 def _variants(able: DataFrame) -> DataFrame:
-    """``able(line, first, words, head, tail)`` as ``(line, first, gap, variant)``: each line itself, with gap
-    -1, and without one character, where its head or tail is shared with another line."""
+    """``able(line, first, words, start, end)`` as ``(line, first, gap, variant)``: each line itself, with gap
+    -1, and without one character, for the gaps from ``start`` to ``end``."""
     chars = F.split("words", "")
     # The hash of each character at its place, and at one place further to the left.
     here, left = F.transform(chars, lambda c, i: F.xxhash64(c, i)), F.transform(chars, lambda c, i: F.xxhash64(c, i - 1))
-    hashed = able.select("line", "first", "head", "tail", here.alias("here"), left.alias("left"))
+    hashed = able.select("line", "first", "start", "end", here.alias("here"), left.alias("left"))
     hashed = running_xor(running_xor(hashed, "here", "before"), "left", "after")
-    n = F.size("here")
-    middle = F.floor((n - 1) / 2).cast("int")
-    from_, to = F.when(F.col("tail"), 0).otherwise(middle), F.when(F.col("head"), n - 1).otherwise(F.least(n - 1, n - middle))
+    from_, to = (F.least(c, F.size("here") - 1) for c in ("start", "end"))
 
     def variant(i: Column) -> Column:
         behind = F.element_at("after", -1).bitwiseXOR(F.get("after", i + 1))
@@ -92,18 +105,23 @@ def _variants(able: DataFrame) -> DataFrame:
     return hashed.select("line", "first", F.inline(F.concat(F.array(itself), F.transform(F.sequence(from_, to), variant))))
 
 
-def first_near_copies(rows: DataFrame, lines: DataFrame, firsts: DataFrame, made: list[str]) -> DataFrame:
+def _shared(keys: DataFrame, key: str, made: list[str]) -> DataFrame:
+    """The rows of ``keys`` whose ``key`` several lines have."""
+    shared = keys.groupBy(key).agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select(key)
+    return rows_by_number(keys, staged(shared, f"line-{key}", made), key, "left_semi")
+
+
+def first_near_copies(lines: DataFrame, firsts: DataFrame, made: list[str]) -> DataFrame:
     """``(line, near)`` for lines that have an earlier near copy: the place of the earliest.
 
-    ``lines`` has the hashes of each line of ``rows`` and its halves; ``firsts`` the first place of each.
+    ``lines`` has the hash, the words and the halves of each line; ``firsts`` the first place of each.
     """
-    keys = lines.where("line IS NOT NULL").select("line", F.explode("halves").alias("half"))
-    shared = keys.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half")
-    found = rows_by_number(keys, staged(shared, "line-halves", made), "half", "left_semi")
-    sides = found.groupBy("line").agg(F.bool_or(F.col("half") % 2 != 0).alias("head"), F.bool_or(F.col("half") % 2 == 0).alias("tail"))
-    sides = staged(sides, "line-sides", made)
-    texts = rows_by_number(split_lines(rows).select("line", "words").where("line IS NOT NULL"), sides.select("line"), "line", "left_semi")
-    able = staged(texts.dropDuplicates(["line"]).join(sides, "line").join(firsts.select("line", "first"), "line"), "able-lines", made)
+    lines = lines.where("line IS NOT NULL")
+    halved = staged(_shared(lines.select("line", F.explode("halves").alias("half")), "half", made).select("line").distinct(), "line-able", made)
+    texts = staged(rows_by_number(lines.select("line", "words"), halved, "line", "left_semi").dropDuplicates(["line"]), "line-texts", made)
+    near_by = _shared(staged(texts.select("line", F.inline(_segments())), "line-segments", made), "rest", made)
+    ranges = near_by.groupBy("line").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    able = staged(texts.join(ranges, "line").join(firsts.select("line", "first"), "line"), "able-lines", made)
     variants = staged(_variants(able), "line-variants", made)
 
     # By variant: the first line with each gap, the first with any, and the line without one.
@@ -126,11 +144,10 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     """For every row of ``rows(row, id, text)``: ``row``, ``id``, ``n_lines``, and ``dropped``, the numbers
     (from 0, in order) of its lines that have an earlier copy or near copy."""
     made: list[str] = []
-    found = split_lines(rows)
-    lines = staged(found.select("row", "id", "number", "line", F.when(F.col("line").isNotNull(), _halves()).alias("halves")), "lines")
+    lines = staged(split_lines(rows).withColumn("halves", F.when(F.col("line").isNotNull(), _halves())), "lines")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "number")
     firsts = lines.where("line IS NOT NULL").groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    near = first_near_copies(rows, lines, firsts, made)
+    near = first_near_copies(lines, firsts, made)
     # Only lines that repeat, or are near to an earlier one, can go.
     going = firsts.join(near, "line", "left").where("n > 1 OR near IS NOT NULL").select("line", F.least("first", "near").alias("first"))
     going = staged(going, "going-lines")
