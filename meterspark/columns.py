@@ -64,9 +64,8 @@ SIGMA_K = 3.0
 MAX_KW = 12.0
 MAX_ERROR_KW = 1.5
 
-# Repeatable split and sample: salts of the md5 key hash.
+# Repeatable split: salt of the md5 key hash.
 SPLIT_SALT = "42:"
-SAMPLE_SALT = "s42:"
 SEED = 42
 
 FEED_SCHEMA = T.StructType(

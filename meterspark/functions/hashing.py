@@ -15,8 +15,3 @@ def key_hash(key: Column | str, salt: str) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(salt), k.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-
-
-def hash_fraction_member(key: Column | str, salt: str, numerator: int, denominator: int) -> Column:
-    """True for about ``numerator / denominator`` of the keys."""
-    return (key_hash(key, salt) % F.lit(denominator)) < F.lit(numerator)

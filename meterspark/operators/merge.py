@@ -20,8 +20,6 @@ that stops between the two steps is simply repeated; the merge is idempotent.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,7 +95,3 @@ def merge_new_files(spark: SparkSession, valid_lines: DataFrame, all_files: Data
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
-
-
-def scratch_table(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"

@@ -21,7 +21,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterspark.columns import FEATURES, P, SEED, SPLIT_SALT
 from meterspark.functions.hashing import key_hash
@@ -40,11 +39,6 @@ def with_split(df: DataFrame, key: str = "reading_id", salt: str = SPLIT_SALT, t
     return df.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test")))
 
 
-def train_test(df: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
-    split = with_split(df, **kw)
-    return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
-
-
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
@@ -151,6 +145,3 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
-
-
-SPLIT_COUNT_SCHEMA = T.StructType([T.StructField("split", T.StringType()), T.StructField("n", T.LongType())])

@@ -82,3 +82,11 @@ def test_forest_shape_and_accuracy(spark, forest_results):
     lo, hi = plans.train_rows(spark, sf).agg({P: "min"}).collect()[0][0], plans.train_rows(spark, sf).agg({P: "max"}).collect()[0][0]
     preds = [r["prediction"] for r in scored.select("prediction").collect()]
     assert all(lo - 1e-9 <= p <= hi + 1e-9 for p in preds)
+
+
+def test_forecasting_job_keeps_both_models(spark, data_root, scratch_dir):
+    linear, forest = sorted(plans.forecasting_job(spark, f"{data_root}/sf0.001", scratch_dir).collect())
+    assert (linear["model"], forest["model"]) == ("linear", "random_forest")
+    assert forest["r2"] >= 0.9 and forest["rmse"] <= 3 * linear["rmse"]
+    assert len(ML.load_model(f"{scratch_dir}/random_forest_model").stages[-1].trees) == 50
+    assert ML.load_model(f"{scratch_dir}/linear_model").stages[-1].numFeatures == 10

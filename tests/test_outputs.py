@@ -7,7 +7,7 @@ import glob
 import math
 import os
 
-from meterspark.plans import cleaning, ingest, reports
+from meterspark.plans import anomaly, cleaning, export, ingest, reports
 from meterspark.session import checkpoint_dir
 
 
@@ -65,3 +65,15 @@ def test_profiles_match_their_definition(spark, sf_mid):
         want = {r[0]: r[1] for r in table.groupBy(key).agg(F.avg("Global_active_power")).collect()}
         assert got.keys() == want.keys()
         assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+
+
+def test_a_second_run_replaces_what_the_first_left(spark, sf_small, scratch_dir):
+    for job, table in ((cleaning.clean_raw_readings, "cleaned"), (cleaning.build_ml_ready, "ml_ready")):
+        once = job(spark, sf_small, out=scratch_dir).count()
+        job(spark, sf_small, out=scratch_dir)
+        assert spark.read.parquet(f"{scratch_dir}/{table}").count() == once
+    for _ in range(2):
+        anomaly.zscore_anomaly_job(spark, sf_small, out=scratch_dir)
+    assert spark.read.json(f"{scratch_dir}/thresholds").count() == 1
+    summary = export.chunk_export_job(spark, sf_small, size=700, out=scratch_dir).collect()
+    assert sorted(export.chunk_export_job(spark, sf_small, size=700, out=scratch_dir).collect()) == sorted(summary)
