@@ -13,7 +13,8 @@ documents in parallel, with the weights sent to every task (1 MB).
 
 Edge cases: a NULL or empty text has no words and gets the lowest grade.  Labelled rows without
 a grade or a document aren't used; repeated labels of a document count once.  Without any
-labelled row, or with a single grade, fitting raises a ValueError.
+labelled row, or with a single grade, fitting raises a ValueError; the document jobs then take every
+text with a word as good.
 """
 
 from __future__ import annotations
@@ -75,11 +76,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+class TooFewGrades(ValueError):
+    """Nothing tells good texts from others."""
+
+
 def fit_ordinal(ids: np.ndarray, first: np.ndarray, grades: np.ndarray, min_share: float = 0.002, penalty: float = 5e-5, damping: float = 5e-4, steps: int = 200) -> OrdinalModel:
     """Maximum likelihood of the cumulative-link model, with a squared penalty on the weights."""
     n, top = len(grades), int(grades.max(initial=0))
     if n == 0 or grades.min() == top:
-        raise ValueError("fitting needs labelled texts of at least two grades")
+        raise TooFewGrades("fitting needs labelled texts of at least two grades")
     common = np.bincount(ids, minlength=N_FEATURES) >= max(3, min_share * n)
     text = np.repeat(np.arange(n), np.diff(first))[common[ids]]
     names, ids = np.unique(ids[common[ids]], return_inverse=True)
@@ -154,12 +159,20 @@ def document_grade() -> Column:
     return F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
 
 
+def fit_document_grades(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
+    """The model of :func:`document_grade`.  If labels don't tell grades apart, every text with a word is good."""
+    try:
+        return fit_on_labels(docs, labels, document_grade())
+    except TooFewGrades:
+        return OrdinalModel(np.zeros(N_FEATURES, dtype=np.float32), np.full(2, -40.0))
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """The documents that are good with a probability of ``least`` or more; columns as in ``docs``.
 
     The texts that ``labels`` speak of are taken from ``labelled``, or else from ``docs``.
     """
-    model = fit_on_labels(docs if labelled is None else labelled, labels, document_grade())
+    model = fit_document_grades(docs if labelled is None else labelled, labels)
     name = f"_grading_{uuid.uuid4().hex[:8]}"
     return grade_documents(docs, model, to=name).where(F.element_at(f"{name}.tails", -1) >= least).select(*docs.columns)
 
@@ -167,6 +180,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = N
 def document_grades(spark: SparkSession, data_dir: str, least: float = 0.5) -> DataFrame:
     """Expected grade of every document, and whether it's good with a probability of ``least``."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    model = fit_on_labels(docs, read_table(spark, data_dir, "labels"), document_grade())
+    model = fit_document_grades(docs, read_table(spark, data_dir, "labels"))
     good = F.element_at("grading.tails", -1)
     return grade_documents(docs, model).select("doc_id", F.col("grading.expected").alias("expected_grade"), good.alias("p_good"), (good >= least).alias("kept"))
