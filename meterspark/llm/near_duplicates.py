@@ -28,13 +28,15 @@ label NULL.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterspark.llm.joins import remove_steps, rows_by_number, staged, with_value
+from meterspark.llm.joins import SENT_WHOLE, remove_steps, rows_by_number, staged, with_value
 from meterspark.llm.words import map_batches, mix, slices
 from meterspark.sources.tables import read_table
 
@@ -87,9 +89,8 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, first: np.ndarray
     return out
 
 
-def _sketches(batch: pa.RecordBatch, width: int, bands: int, rows: int) -> pa.RecordBatch:
-    """Band keys and the sorted distinct element hashes of every text."""
-    keys, sets = [], []
+def _elements(batch: pa.RecordBatch, width: int, repeats: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their distinct elements in order, the weights, and where each text begins."""
     for _, _, words in slices(batch.column(batch.schema.get_field_index("text"))):
         n = len(words.first) - 1
         codes, starts = words.windows(width)
@@ -101,21 +102,35 @@ def _sketches(batch: pa.RecordBatch, width: int, bands: int, rows: int) -> pa.Re
         codes >>= np.uint64(32)
         order = np.lexsort((codes, owner))
         codes, owner = codes[order], owner[order]
-        if len(codes):
-            once = np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))
-            codes, owner = codes[once], owner[once]
-        first = np.searchsorted(owner, np.arange(n + 1))
-        signature = dart_signatures(codes, np.ones(len(codes)), first, bands * rows)
-        band = np.zeros((n, bands), dtype=np.uint64)
+        once = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))) if len(codes) else order
+        times = np.diff(np.append(once, len(codes)))
+        weights = np.floor(np.log2(times)) + 1 if repeats else np.ones(len(once))
+        yield codes[once], weights, np.searchsorted(owner[once], np.arange(n + 1))
+
+
+def _sketches(batch: pa.RecordBatch, width: int, bands: int, rows: int, repeats: bool) -> pa.RecordBatch:
+    """The band keys of every text."""
+    keys = []
+    for codes, weights, first in _elements(batch, width, repeats):
+        signature = dart_signatures(codes, weights, first, bands * rows)
+        band = np.zeros((len(first) - 1, bands), dtype=np.uint64)
         for r in range(rows):
             band = mix(band ^ signature[:, r::rows])
         band = mix(band + np.arange(bands, dtype=np.uint64)).astype(np.int64)
-        keys += [band[i] if first[i + 1] > first[i] else () for i in range(n)]
-        sets += [codes[first[i] : first[i + 1]].astype(np.uint32).view(np.int32) for i in range(n)]
-    return pa.RecordBatch.from_arrays(
-        [batch.column("row"), batch.column("doc_id"), batch.column("copy"), pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int32()))],
-        ["row", "doc_id", "copy", "bands", "elements"],
-    )
+        keys += [band[i] if first[i + 1] > first[i] else () for i in range(len(band))]
+    return pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("copy"), pa.array(keys, pa.list_(pa.int64()))], ["row", "doc_id", "copy", "bands"])
+
+
+def _sets(batch: pa.RecordBatch, width: int, repeats: bool) -> pa.RecordBatch:
+    """The elements of every text as a set, in which one of weight 3 stands for three."""
+    sets = []
+    for codes, weights, first in _elements(batch, width, repeats):
+        level = [np.flatnonzero(weights > k) for k in range(int(weights.max(initial=1)))]
+        at = np.concatenate(level)
+        own = np.concatenate([codes, *(mix(codes[x], 7 + k) >> np.uint64(32) for k, x in enumerate(level[1:]))])[np.argsort(at, kind="stable")]
+        edge = np.append(0, np.cumsum(weights)).astype(np.int64)[first]
+        sets += [own[edge[i] : edge[i + 1]].astype(np.uint32).view(np.int32) for i in range(len(first) - 1)]
+    return pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int32()))], ["node", "elements"])
 
 
 def _rarest(batch: pa.RecordBatch, load: np.ndarray, similarity: float) -> pa.RecordBatch:
@@ -191,27 +206,36 @@ def _merged(root: DataFrame | None, joined: DataFrame, made: list[str]) -> DataF
 
 
 def _classes(
-    docs: DataFrame, similarity: float, width: int, bands: int, rows: int
+    docs: DataFrame, similarity: float, width: int, bands: int, rows: int, repeats: bool
 ) -> DataFrame:
     """One row for each row of ``docs(row, doc_id, text)``: see :func:`near_duplicate_classes`."""
     made: list[str] = []
     rows_in = docs.select(
         "row", "doc_id", F.unhex(F.md5(F.coalesce("text", F.concat(F.lit("\0null "), F.uuid())))).alias("copy"), "text"
     )
-    schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy binary, bands array<long>, elements array<int>"
-    sketches = staged(map_batches(rows_in, lambda b: _sketches(b, width, bands, rows), schema), "sketches", made)
+    schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy binary, bands array<long>"
+    sketches = staged(map_batches(rows_in, lambda b: _sketches(b, width, bands, rows, repeats), schema), "sketches", made)
 
     copies = sketches.groupBy("copy").agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = with_value(sketches.select("row", "doc_id", "copy"), copies, "copy", "row").withColumn("node", F.coalesce("node", "row"))
     members = staged(members, "members", made)
     nodes = members.where("row = node").select("node")
-    elements = sketches.select(F.col("row").alias("node"), "elements")
 
     shared = sketches.select(F.col("row").alias("node"), F.explode("bands").alias("band")).join(nodes, "node", "left_semi")
     groups = shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = staged(with_value(shared, groups, "band", "node").where("n > 1"), "bands", made)
     shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("central")), "node")
 
+    # Only texts that share a band are read again for their elements, each once.  They are found by
+    # their checksums, as the numbers of rows may change when a table is read again.
+    wanted = staged(sketches.select(F.col("row").alias("node"), "copy").join(shared.select("node"), "node", "left_semi"), "candidates", made)
+    texts = rows_in.select("copy", "text")
+    if wanted.limit(SENT_WHOLE + 1).count() <= SENT_WHOLE:
+        texts = texts.join(F.broadcast(wanted), "copy").groupBy("node").agg(F.first("text").alias("text"))
+    else:
+        texts = texts.groupBy("copy").agg(F.first("text").alias("text")).join(wanted, "copy").select("node", "text")
+    elements = staged(map_batches(texts, lambda b: _sets(b, width, repeats), "node long, elements array<int>"), "elements", made)
+
     def similar(pairs: DataFrame) -> DataFrame:
         """The classes that ``pairs`` link."""
         compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared", made)
@@ -236,7 +260,9 @@ def _classes(
         # Only groups that still hold several classes, and of these only what isn't in the centre's.
         centre = groups.where("low < high").select("band", "centre")
         own = F.struct("node", "root")
-        pairs = with_value(here, centre, "band", "node").where("root != centre.root").select(F.least(own, "centre").alias("x"), F.greatest(own, "centre").alias("y"))
+        here = staged(with_value(here, centre, "band", "node").where("node != centre.node"), "groups", made)
+        shared = here.select("band", "node", "central")  # the centre has now been compared with all others
+        pairs = here.where("root != centre.root").select(F.least(own, "centre").alias("x"), F.greatest(own, "centre").alias("y"))
         pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("of_a"), F.col("y.root").alias("of_b")).distinct()
         if before is not None:  # what was compared in an earlier round stays apart
             pairs = pairs.join(before, ["a", "b"], "left_anti")
@@ -263,22 +289,26 @@ def _classes(
     classes = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("class_size"))
     judged = with_value(members, classes, "root", "row").select("row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("keep"))
     judged = staged(judged, "near-duplicates")
-    remove_steps(docs.sparkSession, made)  # the sketches are about as large as the texts
+    remove_steps(docs.sparkSession, made)
     return judged
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS, repeats: bool = False) -> DataFrame:
     """One row for each row of ``docs(doc_id, text)``: ``doc_id``, ``class_id`` (smallest id of the
     class) and ``class_size``; ``keep`` marks the one row of the class that stays, one with that id.
+
+    With ``repeats``, an element weighs one more each time that the number of its occurrences in a text
+    doubles, so a page of one line over and over isn't a copy of one that has it once.  ``docs`` is
+    read twice and must hold the same texts both times.
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return _classes(numbered, similarity, width, bands, rows).drop("row")
+    return _classes(numbered, similarity, width, bands, rows, repeats).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """One document of each class; columns as in ``docs``."""
     numbered = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
-    classes = _classes(numbered.select("row", "doc.doc_id", "doc.text"), similarity, width, BANDS, ROWS)
+    classes = _classes(numbered.select("row", "doc.doc_id", "doc.text"), similarity, width, BANDS, ROWS, False)
     return rows_by_number(numbered, classes.where("NOT keep").select("row"), "row", "left_anti").select("doc.*")
 
 
