@@ -34,43 +34,61 @@ _BITS = 20
 
 
 class WindowSet:
-    """The windows of a block of benchmark items, by width and hash."""
+    """The windows of a block of benchmark items: sorted hashes by width, and the words themselves.
+
+    This takes about five times the memory of the items' text.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], width: int):
-        self.owners: dict[tuple[int, int], dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        texts = pa.array([text for _, text in items], pa.string())
-        for at, stop, words in slices(texts):
-            for i in range(at, stop):
-                first, last = words.first[i - at], words.first[i - at + 1]
-                if first == last:
-                    continue
-                size = min(width, int(last - first))
-                one = _part(words, first, last)
-                codes, starts = one.windows(size)
-                for code, start in zip(codes.tolist(), starts.tolist()):
-                    self.owners[size, code][_spelled(one, start, size)].add(items[i][0])
-        self.owners = {k: dict(v) for k, v in self.owners.items()}
-        self.codes = {}
-        for size in {size for size, _ in self.owners}:
-            codes = np.array(sorted(code for s, code in self.owners if s == size), dtype=np.uint64)
-            near = np.zeros(1 << _BITS, dtype=bool)
-            near[codes & np.uint64((1 << _BITS) - 1)] = True
-            self.codes[size] = codes, near
+        self.ids = [id_ for id_, _ in items]
+        data, start, end, first, n_bytes, n_words = [], [], [], [], 0, 0
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        for _, _, words in slices(pa.array([text for _, text in items], pa.string())):
+            codes, at = words.windows(width)
+            found[width].append((codes, at + n_words))
+            count = np.diff(words.first)
+            for i in np.flatnonzero((count > 0) & (count < width)).tolist():
+                codes, _ = _part(words, words.first[i], words.first[i + 1]).windows(int(count[i]))
+                found[int(count[i])].append((codes, words.first[i : i + 1] + n_words))
+            data.append(words.data)
+            start.append((words.start + n_bytes).astype(np.uint32))
+            end.append((words.end + n_bytes).astype(np.uint32))
+            first.append(words.first[:-1] + n_words)
+            n_bytes, n_words = n_bytes + len(words.data), n_words + len(words.start)
+        self.data, self.start, self.end, self.first = (np.concatenate(x) if x else np.zeros(0, np.uint8) for x in (data, start, end, first))
+        self.windows = {}
+        for size, parts in found.items():
+            codes, at = np.concatenate([c for c, _ in parts]), np.concatenate([a for _, a in parts]).astype(np.uint32)
+            if len(codes):
+                order = np.argsort(codes)
+                near = np.zeros(1 << _BITS, dtype=bool)
+                near[codes & np.uint64((1 << _BITS) - 1)] = True
+                self.windows[size] = codes[order], at[order], near
+
+    def owners(self, size: int, code: np.uint64, said: bytes) -> set:
+        """The ids of the items with the window ``said``."""
+        codes, at, _ = self.windows[size]
+        same = at[np.searchsorted(codes, code) : np.searchsorted(codes, code, side="right")].tolist()
+        return {self.ids[np.searchsorted(self.first, k, side="right") - 1] for k in same if _spelled(self, k, size) == said}
 
     def find(self, words) -> tuple[np.ndarray, dict[int, set]]:
         """Which words lie in a window of the set, and the items found, by text."""
         cover = np.zeros(len(words.code) + 1, dtype=np.int64)
         found: dict[int, set] = defaultdict(set)
-        for size, (codes, near) in self.codes.items():
+        for size, (codes, _, near) in self.windows.items():
             own, starts = words.windows(size)
             maybe = np.flatnonzero(near[own & np.uint64((1 << _BITS) - 1)])
             place = np.searchsorted(codes, own[maybe])
             maybe = maybe[codes[np.minimum(place, len(codes) - 1)] == own[maybe]]
             starts = starts[maybe]
             texts = np.searchsorted(words.first, starts, side="right") - 1
-            for code, start, text in zip(own[maybe].tolist(), starts.tolist(), texts.tolist()):
-                if items := self.owners[size, code].get(_spelled(words, start, size)):
-                    found[text] |= items
+            known: dict[bytes, set] = {}
+            for code, start, text in zip(own[maybe], starts.tolist(), texts.tolist()):
+                said = _spelled(words, start, size)
+                if said not in known:
+                    known[said] = self.owners(size, code, said)
+                if known[said]:
+                    found[text] |= known[said]
                     cover[start] += 1
                     cover[start + size] -= 1
         return np.cumsum(cover[:-1]) > 0, found

@@ -28,6 +28,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, chain
+from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +43,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+#: Escaped gzip, zlib, bzip2 and xz data first, in which letters and digits stand for themselves.
+ESCAPES = re.compile(
+    r"(?:%1[Ff]%8[Bb]|x%(?:01|5[Ee]|9[Cc]|[Dd][Aa])|BZh[1-9]1AY%26SY|%[Ff][Dd]7zXZ%00)(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~+/-])+"
+    r"|(?:%[0-9A-Fa-f]{2})+|(?:[%\\]u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+"
+)
 #: Lines of equal length first, as mail and certificates wrap them.
 BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
+#: What may join the text before it, such as a path or a name, to a base64 run.
+JOINT = re.compile("[/_-]")
 PACKED = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ\x00": lzma.LZMADecompressor}
 
 #: Characters that texts for readers hardly hold.
@@ -97,13 +104,13 @@ def search(text: str) -> list[tuple[str, int, int]]:
 
 
 def _unescape(run: str) -> Iterator[str]:
-    if run[0] == "%":
-        data = bytes.fromhex(run.replace("%", ""))
-    elif run[1] == "u":
-        data = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace").encode()
-    else:
+    if run[1] == "u":
+        data = bytes.fromhex(re.sub(r"[%\\]u", "", run)).decode("utf-16-be", "replace").encode()
+    elif run[0] == "\\":
         data = bytes.fromhex(run.replace("\\x", ""))
-    yield data.decode(errors="replace")
+    else:
+        data = unquote_to_bytes(run.replace("+", " "))
+    yield from _text(data)
 
 
 def _inflated(chunks: Iterator[bytes], opener: Callable) -> Iterator[bytes]:
@@ -145,6 +152,14 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
     return chunks
 
 
+def _text(data: bytes) -> Iterator[str]:
+    """What ``data`` says, unpacked and piece by piece."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in _unpacked(data):
+        yield decoder.decode(chunk)
+    yield decoder.decode(b"", True)
+
+
 def _unpack(run: str) -> Iterator[str]:
     """What a base64 run says, piece by piece; nothing if it isn't one."""
     run = re.sub(r"[\r\n=]", "", run).replace("-", "+").replace("_", "/")
@@ -154,10 +169,7 @@ def _unpack(run: str) -> Iterator[str]:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
         return
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    for chunk in _unpacked(data):
-        yield decoder.decode(chunk)
-    yield decoder.decode(b"", True)
+    yield from _text(data)
 
 
 def _readable(text: str) -> bool:
@@ -165,6 +177,20 @@ def _readable(text: str) -> bool:
     return len(ODD.findall(text)) <= 0.2 * len(text)
 
 
+def _begins(text: str, start: int, end: int) -> bool:
+    """Whether base64 that says something may begin at ``start``, by its first 48 bytes."""
+    head = text[start : min(end, start + 64)].replace("-", "+").replace("_", "/").rstrip("=")
+    data = base64.b64decode(head[: len(head) // 4 * 4])
+    for first, opener in PACKED.items():
+        if data.startswith(first):
+            try:
+                opener().decompress(data)
+                return True
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                break
+    return len(data) >= 12 and _readable(data.decode(errors="replace"))
+
+
 def _said(pieces: Iterator[str], most: int) -> str | None:
     """All ``pieces`` as one text, or None if that isn't readable.  Raises OverflowError beyond ``most`` characters."""
     parts, length = [], 0
@@ -197,7 +223,19 @@ def _readings(text: str, start: int, end: int, decode: Callable, most: int) -> l
             said = _said(decode(text[start:end]), most)
         except OverflowError:
             return [(start, end, None)]
-        return [(start, end, said)] if said else []
+        if said:
+            return [(start, end, said)]
+        if decode is _unpack and text.find("\n", start, end) < 0:
+            for joint in JOINT.finditer(text, start, end - 16):
+                if _begins(text, joint.end(), end):
+                    last = end - (len(text[joint.end() : end].rstrip("=")) % 4 == 1)
+                    try:
+                        said = _said(decode(text[joint.end() : last]), most)
+                    except OverflowError:
+                        return [(joint.end(), last, None)]
+                    if said:
+                        return [(joint.end(), last, said)]
+        return []
 
     whole = read(start, end)
     last = text.rfind("\n", start, end)

@@ -15,9 +15,10 @@ An empty table gives an empty mixture.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterspark.llm.joins import keeping_extras, staged, with_value
@@ -45,11 +46,19 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = N
 
 
 def _poisson_table(rates: DataFrame) -> DataFrame:
-    """Add ``below``: the probabilities of at most 0, 1, 2, ... copies."""
-    most = (F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
-    logs = F.transform(F.sequence(F.lit(0), most), lambda k: k * F.log("rate") - F.col("rate") - F.aggregate(F.sequence(F.lit(0), k), F.lit(0.0), lambda t, i: t + F.log(F.greatest(i, F.lit(1)))))
-    chances = rates.withColumn("_p", F.transform(logs, F.exp))
-    return chances.withColumn("below", F.transform("_p", lambda _, k: F.aggregate(F.slice("_p", 1, k + 1), F.lit(0.0), lambda t, p: t + p))).drop("_p")
+    """``(source, least, below)``: the probabilities of at most ``least``, ``least + 1``, ... copies.
+
+    Numbers more than 12 standard deviations from the rate, which are never drawn, are left out.
+    """
+    reach = 12 * F.sqrt("rate") + 20
+    numbers = F.sequence(F.greatest(F.floor(F.col("rate") - reach), F.lit(0)).cast("int"), F.ceil(F.col("rate") + reach).cast("int"))
+    k = F.col("k")
+    # Stirling's series beyond the factorials that fit a long.
+    log_factorial = F.when(k <= 20, F.log(F.factorial(F.least(k, F.lit(20))))).otherwise(k * F.log(k) - k + 0.5 * F.log(2 * math.pi * k) + 1 / (12 * k) - 1 / (360 * F.pow(k, F.lit(3))))
+    chances = rates.select("source", "rate", F.explode(numbers).alias("k")).withColumn("p", F.exp(k * F.log("rate") - F.col("rate") - log_factorial))
+    sums = chances.withColumn("below", F.sum("p").over(Window.partitionBy("source").orderBy("k")))
+    listed = sums.groupBy("source").agg(F.min("k").alias("least"), F.array_sort(F.collect_list(F.struct("k", "below"))).alias("sums"))
+    return listed.select("source", "least", F.col("sums.below").alias("below"))
 
 
 def mix_sources(
@@ -65,14 +74,14 @@ def _mix(docs: DataFrame, weights: Mapping[str | None, float] | None, passes: fl
     names = [f"`{c}`" for c in docs.columns]
     # Stored, so that a row keeps its number if a task is run again.
     docs = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    table = _poisson_table(source_rates(docs, weights, passes, temper)).select(F.struct("source").alias("_of"), "below").select(F.xxhash64("_of").alias("_source"), "below")
+    table = _poisson_table(source_rates(docs, weights, passes, temper)).select(F.xxhash64(F.struct("source")).alias("_source"), "least", "below")
     keyed = docs.withColumn("_source", F.xxhash64(F.struct("source")))
     if table.limit(SENT_WHOLE + 1).count() <= SENT_WHOLE:
         keyed = keyed.join(F.broadcast(table), "_source")
     else:
         keyed = with_value(keyed, table, "_source", "doc_id").where("below IS NOT NULL")
     uniform = F.pmod(F.xxhash64("doc_id", "source", "text", "_row", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    copies = keyed.withColumn("_u", uniform).withColumn("_k", F.size(F.filter("below", lambda p: p <= F.col("_u")))).where("_k > 0")
+    copies = keyed.withColumn("_u", uniform).withColumn("_k", F.col("least") + F.size(F.filter("below", lambda p: p <= F.col("_u")))).where("_k > 0")
     mixed = copies.select(*names, "_row", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
     order = F.xxhash64("doc_id", "text", "_row", "_copy", F.lit(seed + 1))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
