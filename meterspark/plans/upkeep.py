@@ -1,4 +1,4 @@
-"""Upkeep of stored readings: when months are complete, and each reading held once."""
+"""Upkeep of stored readings: when months are complete, each reading held once, and missing measures filled."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from meterspark.columns import HISTORY_COLUMNS, MEASURES
 from meterspark.functions.numeric import is_number_present
 from meterspark.operators import cleaning as C
+from meterspark.operators.filling import fill_missing, known_readings
 from meterspark.plans._common import history, raw_lines
 from meterspark.plans.cleaning import PARSED_SQL, VALID_SQL
 from meterspark.session import work_dir
-from meterspark.sources.sinks import swap_in
+from meterspark.sources.sinks import swap_in, write_parquet
 from meterspark.sources.tables import path_exists
 
 
@@ -72,3 +73,33 @@ COMPACT_HISTORY_JOB_SQL = (
     f"SELECT {', '.join(HISTORY_COLUMNS)} FROM power_history "
     f"QUALIFY row_number() OVER (PARTITION BY meter_id, timestamp ORDER BY {_PRESENT_SQL} DESC, reading_id) = 1"
 )
+
+
+def fill_missing_readings_job(spark: SparkSession, data_dir: str, out: str | None = None, max_gap: int = 3600) -> DataFrame:
+    """Write the readings of the raw exports to ``<out>/filled_readings``, with missing measures filled
+    from the same meter's neighbouring readings where these lie at most ``max_gap`` seconds apart."""
+    lines = C.validated(raw_lines(spark, data_dir)).where(F.col("timestamp").isNotNull())
+    path = f"{out or work_dir(spark, 'fill_missing')}/filled_readings"
+    write_parquet(fill_missing(known_readings(lines), max_gap), path)
+    return spark.read.parquet(path)
+
+
+_KNOWN_SQL = ", ".join(f"max(CASE WHEN {m} IS NOT NULL THEN {{'e': exported_at, 'f': export_file, 'v': {m}}} END).v AS {m}" for m in MEASURES)
+_NEAR_SQL = ", ".join(
+    f"last_value(CASE WHEN {m} IS NOT NULL THEN {{'t': epoch(timestamp), 'v': {m}}} END IGNORE NULLS) OVER b AS a_{m}, "
+    f"first_value(CASE WHEN {m} IS NOT NULL THEN {{'t': epoch(timestamp), 'v': {m}}} END IGNORE NULLS) OVER a AS b_{m}"
+    for m in MEASURES
+)
+_DRAWN_SQL = ", ".join(
+    f"CASE WHEN {m} IS NULL AND b_{m}.t - a_{m}.t <= 3600 THEN a_{m}.v + (b_{m}.v - a_{m}.v) * (epoch(timestamp) - a_{m}.t) / (b_{m}.t - a_{m}.t) END AS new_{m}"
+    for m in MEASURES
+)
+FILL_MISSING_READINGS_JOB_SQL = f"""
+WITH p AS ({PARSED_SQL}), k AS (SELECT meter_id, timestamp, {_KNOWN_SQL} FROM p WHERE timestamp IS NOT NULL GROUP BY meter_id, timestamp),
+n AS (SELECT *, {_NEAR_SQL} FROM k WINDOW b AS (PARTITION BY meter_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                         a AS (PARTITION BY meter_id ORDER BY timestamp ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+d AS (SELECT *, {_DRAWN_SQL} FROM n)
+SELECT meter_id, timestamp, {', '.join(f'coalesce({m}, new_{m}) AS {m}' for m in MEASURES)},
+       CAST({' + '.join(f'CAST(new_{m} IS NOT NULL AS INTEGER)' for m in MEASURES)} AS INTEGER) AS n_filled
+FROM d
+"""
