@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.columns import MEASURES, RAW_COLUMNS
 
+LINES_PER_TASK = 1_000_000
+
 
 def duplicate_lines(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Groups of verbatim copies (all columns equal, NULL equal to NULL) with n_copies > 1.
 
-    One hash aggregation on the full line; partial counts are combined in each task
-    before the shuffle.
+    Nearly all lines differ, so counting them where they are read would keep all lines of a stored
+    piece in memory, and stored pieces may hold many millions.  Instead the lines are dealt by their
+    content first, about :data:`LINES_PER_TASK` to a task, and counted there.
     """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / LINES_PER_TASK))
     return (
-        raw.groupBy(*columns)
+        raw.repartition(tasks, *columns)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )

@@ -70,6 +70,13 @@ def test_conflicts_combine_copies_before_each_shuffle(spark, sf_small):
         assert "HashAggregate" in below and "partial_" in below
 
 
+def test_repeated_lines_are_dealt_before_they_are_counted(spark, sf_small):
+    lines = final_plan(ingest.duplicate_lines_report(spark, sf_small)).split("\n")
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1
+    assert not any("HashAggregate" in line for line in lines[exchanges[0]:])
+
+
 def test_threshold_is_a_scalar_subquery_not_a_join(spark, sf_small):
     text = final_plan(anomaly.zscore_flag(spark, sf_small))
     assert "Subquery" in text and "Join" not in text
