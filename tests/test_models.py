@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterspark.columns import FEATURES, P
 from meterspark.operators import models as ML
@@ -90,3 +91,20 @@ def test_forecasting_job_keeps_both_models(spark, data_root, scratch_dir):
     assert forest["r2"] >= 0.9 and forest["rmse"] <= 3 * linear["rmse"]
     assert len(ML.load_model(f"{scratch_dir}/random_forest_model").stages[-1].trees) == 50
     assert ML.load_model(f"{scratch_dir}/linear_model").stages[-1].numFeatures == 10
+
+
+def test_forest_deals_many_rows_over_tasks(spark, sf_small, monkeypatch):
+    dealt = []
+    whole = ML.forest_pipeline
+
+    def watched(**kw):
+        pipeline = whole(trees=2, depth=2, **kw)
+        fit = pipeline.fit
+        pipeline.fit = lambda rows: dealt.extend(r["n"] for r in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()) or fit(rows)
+        return pipeline
+
+    monkeypatch.setattr(ML, "forest_pipeline", watched)
+    monkeypatch.setattr(ML, "ROWS_PER_TASK", 100)
+    train = plans.train_rows(spark, sf_small).coalesce(1)
+    ML.fit_forest(train)
+    assert sum(dealt) == train.count() and max(dealt) <= 110
