@@ -108,3 +108,18 @@ def test_forest_deals_many_rows_over_tasks(spark, sf_small, monkeypatch):
     train = plans.train_rows(spark, sf_small).coalesce(1)
     ML.fit_forest(train)
     assert sum(dealt) == train.count() and max(dealt) <= 110
+
+
+def test_forest_takes_many_rows_by_label(spark, sf_small, monkeypatch):
+    taken = []
+
+    class Watched:
+        def fit(self, rows):
+            taken.extend(rows.select(P).rdd.map(lambda r: r[0]).glom().collect())
+
+    monkeypatch.setattr(ML, "forest_pipeline", lambda **kw: Watched())
+    monkeypatch.setattr(ML, "ROWS_PER_TASK", 100)
+    train = plans.train_rows(spark, sf_small)
+    ML.fit_forest(train)
+    assert sorted(p for task in taken for p in task) == sorted(r[0] for r in train.select(P).collect())
+    assert len(taken) > 1 and all(task == sorted(task) for task in taken)
